@@ -62,16 +62,17 @@ def reduce_batches(updates: DataFrame, spec: Scd2Spec, stamp: str = STAMP) -> Da
             .drop("_tied"))
 
 
-def normalize_batches(batches: DataFrame, spec: Scd2Spec, ref_codes: DataFrame) -> DataFrame:
+def normalize_batches(batches: DataFrame, spec: Scd2Spec, ref_codes: DataFrame, fill: bool = True) -> DataFrame:
     """Resolve code columns through the code lists and fill 'N/A' columns."""
     cols = batches.columns
     out = resolve_codes(batches, ref_codes, spec.code_lookups)
-    return fill_na(out, spec.fill_na).select(*cols)
+    return (fill_na(out, spec.fill_na) if fill else out).select(*cols)
 
 
-def prepare_batches(updates: DataFrame, spec: Scd2Spec, ref_codes: DataFrame, stamp: str = STAMP) -> DataFrame:
+def prepare_batches(updates: DataFrame, spec: Scd2Spec, ref_codes: DataFrame, stamp: str = STAMP,
+                    fill: bool = True) -> DataFrame:
     """Reduce, then normalise, the raw change rows of every batch."""
-    return normalize_batches(reduce_batches(updates, spec, stamp), spec, ref_codes)
+    return normalize_batches(reduce_batches(updates, spec, stamp), spec, ref_codes, fill)
 
 
 def _version_actions(dim: DataFrame, batches: DataFrame, spec: Scd2Spec, stamp: str) -> DataFrame:
@@ -159,43 +160,47 @@ def _literal_predicate(spec: Scd2Spec, t: str, s: str, types: dict[str, T.DataTy
     return out
 
 
-def literal_merge_batch(dim: DataFrame, batch: DataFrame, spec: Scd2Spec, as_of: dt.datetime) -> DataFrame:
+def literal_merge_batch(dim: DataFrame, batch: DataFrame, spec: Scd2Spec, as_of: dt.datetime,
+                        ws: Workspace | None = None, label: str = "literal") -> DataFrame:
     """One as-written merge of ``batch`` into ``dim``.
 
     Every version of a matched key is compared, so closed versions can be
     expired again and spawn extra current rows; changes to or from NULL are
     missed; successors get 'N/A' fills and ``spec.literal_successor_end`` while
-    new members are inserted unfilled. A version hit by two source rows fails."""
+    new members are inserted unfilled. A version hit by two source rows fails.
+
+    The source/version pairs are written once with their verdict: the wide OR
+    predicate would otherwise be re-derived by the optimizer in every branch
+    that reads it, which costs minutes of planning."""
+    ws = ws or Workspace.lazy(dim.sparkSession)
     bk, key, flag, end = spec.business_key, spec.surrogate_key, spec.current_flag, spec.end_date
     attrs = spec.attributes
     types = {f.name: f.dataType for f in spec.table.schema.fields}
-    s = batch.select(bk, *attrs).alias("s")
-    t = dim.alias("t")
-    pairs = s.join(t, F.col(f"s.{bk}") == F.col(f"t.{bk}"), "left")
+    src = batch.select(bk, *attrs).alias("s")
+    tgt = dim.alias("t")
+    pairs = src.join(tgt, F.col(f"s.{bk}") == F.col(f"t.{bk}"), "left")
     hit = F.col(f"t.{key}").isNotNull() & _literal_predicate(spec, "t", "s", types)
-    pairs = pairs.withColumn("_hit", hit)
+    pairs = ws.stash(pairs.select(*[F.col(f"s.{c}").alias(f"s_{c}") for c in [bk, *attrs]],
+                                  F.col(f"t.{key}").alias("t_key"), hit.alias("_hit")), f"{label}-pairs")
     hits = pairs.where("_hit")
-    # a target row updated by two source rows is an error, as in the database
-    doubled = hits.groupBy(F.col(f"t.{key}").alias("_k")).count().where("count > 1")
+    doubled = hits.groupBy("t_key").count().where("count > 1")
     if doubled.limit(1).count():
         raise ValueError(f"{spec.table.name}: a version is matched by two changed source rows")
-    expired_keys = hits.select(F.col(f"t.{key}").alias("_k")).distinct()
+    expired_keys = hits.select(F.col("t_key").alias("_k")).distinct()
     updated = (dim.join(expired_keys, F.col(key) == F.col("_k"), "left")
                .withColumns({flag: F.when(F.col("_k").isNotNull(), F.lit(False)).otherwise(F.col(flag)),
                              end: F.when(F.col("_k").isNotNull(), ntz(as_of)).otherwise(F.col(end))})
                .drop("_k"))
-    successors = hits.select(*[F.col(f"s.{c}").alias(c) for c in [bk, *attrs]],
-                             F.col(f"t.{key}").alias("_replaced"))
+    source_cols = [F.col(f"s_{c}").alias(c) for c in [bk, *attrs]]
+    successors = hits.select(*source_cols, F.col("t_key").alias("_replaced"))
     if spec.literal_successor_fill:
         successors = fill_na(successors, spec.fill_na)
     successors = successors.withColumns({flag: F.lit(True), end: ntz(spec.literal_successor_end)})
-    inserts = (pairs.where(F.col(f"t.{key}").isNull())
-               .select(*[F.col(f"s.{c}").alias(c) for c in [bk, *attrs]])
+    inserts = (pairs.where(F.col("t_key").isNull()).select(*source_cols)
                .withColumns({"_replaced": F.lit(None).cast("long"), flag: F.lit(True),
                              end: ntz(spec.open_end)}))
     new_rows = successors.unionByName(inserts)
-    start = next_key(dim, key)
-    keyed = assign_keys(new_rows, key, [bk, "_replaced"], start)
+    keyed = assign_keys(new_rows, key, [bk, "_replaced"], next_key(dim, key))
     return conform(updated, spec.table).unionByName(conform(keyed, spec.table))
 
 
@@ -209,5 +214,6 @@ def literal_merge(dim: DataFrame, batches: DataFrame, spec: Scd2Spec, ws: Worksp
     out = ws.stash(dim, f"{spec.table.name}-literal-0")
     for i, s in enumerate(stamps, 1):
         batch = batches.where(F.col(stamp) == F.lit(s))
-        out = ws.stash(literal_merge_batch(out, batch, spec, s), f"{spec.table.name}-literal-{i}")
+        merged = literal_merge_batch(out, batch, spec, s, ws, f"{spec.table.name}-literal-{i}")
+        out = ws.stash(merged, f"{spec.table.name}-literal-{i}")
     return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import new_run_dir
-from starloom.sources.sinks import materialize
+from starloom.sources.sinks import materialize, truncate
 
 
 class Workspace:
@@ -20,6 +20,7 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._n = 0
+        self.paths: dict[str, str] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Workspace":
@@ -37,5 +38,14 @@ class Workspace:
     def stash(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         if self.root is None:
             return df
-        self._n += 1
-        return materialize(df, f"{self.root}/{self._n:03d}-{name}", partition_by)
+        path = f"{self.root}/{name}"
+        if name in self.paths:
+            self._n += 1
+            path = f"{path}-{self._n}"
+        self.paths[name] = path
+        return materialize(df, path, partition_by)
+
+    def truncate(self, name: str, schema) -> None:
+        """Empty a stashed table (a consumed change batch), keeping its schema."""
+        if self.root is not None and name in self.paths:
+            truncate(self.spark, self.paths[name], schema)

@@ -51,11 +51,11 @@ class MartBuilder:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self.ws.stash(initial_history(self.staging, shop.CUSTOMER_HISTORY), "dim_customers")
+        return self.ws.stash(initial_history(self.staging, shop.CUSTOMER_HISTORY), "dim_customers_initial")
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return self.ws.stash(initial_history(self.staging, shop.PRODUCT_HISTORY), "dim_products")
+        return self.ws.stash(initial_history(self.staging, shop.PRODUCT_HISTORY), "dim_products_initial")
 
     @cached_property
     def dim_shipments(self) -> DataFrame:
@@ -76,20 +76,32 @@ class MartBuilder:
         return self.ws.stash(prepare_batches(self.sources["customer_updates"], shop.CUSTOMER_HISTORY,
                                              self.ref_codes), "customer_batches")
 
+    @cached_property
+    def stamps(self) -> DataFrame:
+        """Every batch stamp of the customer and product change feeds."""
+        return (self.sources["customer_updates"].select("extracted_at")
+                .unionByName(self.sources["product_updates"].select("extracted_at")).distinct())
+
     @cached_property
     def product_batches(self) -> DataFrame:
         return self.ws.stash(prepare_batches(self.sources["product_updates"], shop.PRODUCT_HISTORY,
                                              self.ref_codes), "product_batches")
 
+    def _merge(self, dim: DataFrame, batches: DataFrame, spec, label: str) -> tuple[DataFrame, DataFrame]:
+        hist, actions = scd2_apply(dim, batches, spec, self.ws)
+        hist = self.ws.stash(hist, f"dim_{label}s")
+        actions = self.ws.stash(actions, f"{label}_actions")
+        # the applied change batch is consumed: empty its staging table
+        self.ws.truncate(f"{label}_batches", batches.schema)
+        return hist, actions
+
     @cached_property
     def customer_merge(self) -> tuple[DataFrame, DataFrame]:
-        hist, actions = scd2_apply(self.dim_customers, self.customer_batches, shop.CUSTOMER_HISTORY, self.ws)
-        return self.ws.stash(hist, "customer_history"), self.ws.stash(actions, "customer_actions")
+        return self._merge(self.dim_customers, self.customer_batches, shop.CUSTOMER_HISTORY, "customer")
 
     @cached_property
     def product_merge(self) -> tuple[DataFrame, DataFrame]:
-        hist, actions = scd2_apply(self.dim_products, self.product_batches, shop.PRODUCT_HISTORY, self.ws)
-        return self.ws.stash(hist, "product_history"), self.ws.stash(actions, "product_actions")
+        return self._merge(self.dim_products, self.product_batches, shop.PRODUCT_HISTORY, "product")
 
     @property
     def customer_history(self) -> DataFrame:
@@ -103,13 +115,13 @@ class MartBuilder:
     def fact_orders(self) -> DataFrame:
         fact = build_fact(self.staging, self.dim_customers, self.dim_products, self.dim_shipments,
                           self.dim_invoice_payments)
-        return self.ws.stash(fact, "fact_orders")
+        return self.ws.stash(fact, "fact_orders_initial")
 
     @cached_property
     def fact_after_merges(self) -> DataFrame:
         fact = build_fact(self.staging, self.customer_history, self.product_history, self.dim_shipments,
                           self.dim_invoice_payments)
-        return self.ws.stash(fact, "fact_orders_merged")
+        return self.ws.stash(fact, "fact_orders")
 
     def initial_mart(self) -> dict[str, DataFrame]:
         """The mart from first loads only (no change batches applied)."""
@@ -122,9 +134,3 @@ class MartBuilder:
         return {"dim_customers": self.customer_history, "dim_products": self.product_history,
                 "dim_date": self.dim_date, "dim_shipments": self.dim_shipments,
                 "dim_invoice_payments": self.dim_invoice_payments, "fact_orders": self.fact_after_merges}
-
-
-def end_date_text(df: DataFrame, column: str = "end_date") -> DataFrame:
-    """``end_date`` as ``yyyy-MM-dd HH:mm:ss`` text, for consumers that cannot
-    hold the year-2999 sentinel in their own timestamp type."""
-    return df.withColumn(column, F.date_format(column, "yyyy-MM-dd HH:mm:ss"))
