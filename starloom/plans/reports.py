@@ -16,6 +16,7 @@ from starloom import shop
 from starloom.functions.calendar import is_weekend
 from starloom.functions.codes import checked_broadcast, resolve_codes
 from starloom.operators.fact import fact_grain
+from starloom.plans.loads import SOURCE_CTES, STAGING_CTE, _with
 from starloom.plans.mart import MartBuilder
 from starloom.spec import CodeLookup
 
@@ -162,7 +163,7 @@ def fulfilment_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     out = flagged.groupBy("month_start").agg(
         F.count_distinct("order_item_id").alias("items"),
         F.count_distinct(F.when(F.col("_shipped"), F.col("order_item_id"))).alias("shipped_items"))
-    return out.withColumn("shipped_share", (F.col("shipped_items") / F.col("items")).cast("double"))
+    return out.withColumn("shipped_share", F.col("shipped_items").cast("double") / F.col("items").cast("double"))
 
 
 def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,8 +192,8 @@ def weekend_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(~F.col("_weekend"), F.col("order_item_price"))), F.lit(0)).cast(MONEY_SUM)
         .alias("weekday_value"))
     total = F.col("weekend_value") + F.col("weekday_value")
-    return out.withColumn("weekend_share",
-                          F.when(total != 0, (F.col("weekend_value") / total).cast("double")))
+    return out.withColumn("weekend_share", F.when(
+        total != 0, F.col("weekend_value").cast("double") / total.cast("double")))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,3 +292,138 @@ def approx_top_products(spark: SparkSession, source_dir: str, share: float = TOP
     total = items.agg(F.count(F.lit(1))).first()[0] or 0
     return counts.where(F.col("items_estimate") >= F.lit(share * total)).select(
         "product_id", F.col("items_estimate").cast("long"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REVENUE_BY_MONTH_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders WHERE date_order_placed IS NOT NULL),
+oi AS (SELECT DISTINCT * FROM order_items),
+per AS (SELECT order_id, count(DISTINCT order_item_id) AS n, sum(order_item_price) AS v FROM oi GROUP BY order_id)
+SELECT CAST(date_trunc('month', o.date_order_placed) AS DATE) AS month_start, CAST(count(*) AS BIGINT) AS orders,
+  CAST(coalesce(sum(per.n), 0) AS BIGINT) AS items, CAST(coalesce(sum(per.v), 0) AS DECIMAL(29,4)) AS item_value
+FROM o LEFT JOIN per ON per.order_id = o.order_id GROUP BY 1"""
+
+STAR_ROLLUP_SQL = """
+WITH oi AS (SELECT DISTINCT * FROM order_items),
+o AS (SELECT DISTINCT * FROM shop_orders WHERE date_order_placed IS NOT NULL),
+pr AS (SELECT DISTINCT product_id, product_type_code FROM products),
+c AS (SELECT DISTINCT customer_id, country FROM customers),
+rc AS (SELECT DISTINCT code, lower(rtrim(code)) AS k FROM ref_codes WHERE code_set = 'product_type')
+SELECT CAST(year(o.date_order_placed) AS INTEGER) AS year, CAST(month(o.date_order_placed) AS INTEGER) AS month,
+  rc.code AS product_type_code, c.country, CAST(count(DISTINCT oi.order_item_id) AS BIGINT) AS items,
+  CAST(sum(oi.order_item_quantity) AS BIGINT) AS quantity, CAST(sum(oi.order_item_price) AS DECIMAL(29,4)) AS item_value
+FROM oi JOIN o ON o.order_id = oi.order_id
+LEFT JOIN pr ON pr.product_id = oi.product_id
+LEFT JOIN rc ON rc.k = lower(rtrim(pr.product_type_code))
+LEFT JOIN c ON c.customer_id = o.customer_id
+GROUP BY 1, 2, 3, 4"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+WITH oi AS (SELECT DISTINCT * FROM order_items),
+pr AS (SELECT DISTINCT product_id, product_name FROM products),
+t AS (SELECT product_id, CAST(sum(order_item_price) AS DECIMAL(29,4)) AS v, count(DISTINCT order_item_id) AS n
+      FROM oi WHERE product_id IN (SELECT product_id FROM pr) GROUP BY product_id
+      HAVING sum(order_item_price) IS NOT NULL),
+r AS (SELECT *, row_number() OVER (ORDER BY v DESC, product_id) AS rk FROM t)
+SELECT CAST(rk AS INTEGER) AS rank, r.product_id, pr.product_name, v AS item_value, CAST(n AS BIGINT) AS items
+FROM r JOIN pr ON pr.product_id = r.product_id WHERE rk <= 10"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders WHERE customer_id IS NOT NULL),
+oi AS (SELECT DISTINCT * FROM order_items),
+per AS (SELECT order_id, count(DISTINCT order_item_id) AS n, sum(order_item_price) AS v FROM oi GROUP BY order_id)
+SELECT o.customer_id, CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders, CAST(coalesce(sum(per.n), 0) AS BIGINT) AS items,
+  CAST(coalesce(sum(per.v), 0) AS DECIMAL(29,4)) AS item_value, min(o.date_order_placed) AS first_order_at,
+  max(o.date_order_placed) AS last_order_at
+FROM o LEFT JOIN per ON per.order_id = o.order_id GROUP BY o.customer_id"""
+
+INVOICE_BALANCE_SQL = """
+WITH i AS (SELECT DISTINCT * FROM invoices), oi AS (SELECT DISTINCT * FROM order_items),
+p AS (SELECT DISTINCT * FROM payments),
+per AS (SELECT order_id, sum(order_item_price) AS v FROM oi GROUP BY order_id),
+paid AS (SELECT invoice_number, sum(payment_amount) AS a FROM p GROUP BY invoice_number)
+SELECT i.invoice_number, i.order_id, CAST(coalesce(per.v, 0) AS DECIMAL(29,4)) AS order_value,
+  CAST(coalesce(paid.a, 0) AS DECIMAL(29,4)) AS paid,
+  CAST(coalesce(per.v, 0) - coalesce(paid.a, 0) AS DECIMAL(30,4)) AS balance
+FROM i LEFT JOIN per ON per.order_id = i.order_id LEFT JOIN paid ON paid.invoice_number = i.invoice_number"""
+
+UNPAID_INVOICES_SQL = """
+SELECT DISTINCT invoice_number, order_id, invoice_status_code, invoice_date FROM invoices i
+WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.invoice_number = i.invoice_number)"""
+
+SHIPMENT_DELAY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM shipments WHERE shipment_date IS NOT NULL),
+o AS (SELECT DISTINCT * FROM shop_orders WHERE date_order_placed IS NOT NULL)
+SELECT s.shipment_id, s.order_id,
+  CAST(CAST(s.shipment_date AS DATE) - CAST(o.date_order_placed AS DATE) AS INTEGER) AS delay_days
+FROM s JOIN o ON o.order_id = s.order_id"""
+
+PAYMENT_DELAY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments WHERE payment_date IS NOT NULL),
+i AS (SELECT DISTINCT * FROM invoices WHERE invoice_date IS NOT NULL)
+SELECT p.payment_id, p.invoice_number,
+  CAST(CAST(p.payment_date AS DATE) - CAST(i.invoice_date AS DATE) AS INTEGER) AS delay_days
+FROM p JOIN i ON i.invoice_number = p.invoice_number"""
+
+FULFILMENT_BY_MONTH_SQL = """
+WITH oi AS (SELECT DISTINCT order_item_id, order_id FROM order_items),
+o AS (SELECT DISTINCT * FROM shop_orders WHERE date_order_placed IS NOT NULL),
+sh AS (SELECT DISTINCT si.order_item_id FROM shipment_items si JOIN shipments s ON s.shipment_id = si.shipment_id),
+x AS (SELECT CAST(date_trunc('month', o.date_order_placed) AS DATE) AS month_start, oi.order_item_id,
+             sh.order_item_id IS NOT NULL AS shipped
+      FROM oi JOIN o ON o.order_id = oi.order_id LEFT JOIN sh ON sh.order_item_id = oi.order_item_id)
+SELECT month_start, CAST(count(DISTINCT order_item_id) AS BIGINT) AS items,
+  CAST(count(DISTINCT CASE WHEN shipped THEN order_item_id END) AS BIGINT) AS shipped_items,
+  count(DISTINCT CASE WHEN shipped THEN order_item_id END) / count(DISTINCT order_item_id) AS shipped_share
+FROM x GROUP BY month_start"""
+
+ORDER_STATUS_SUMMARY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders), oi AS (SELECT DISTINCT * FROM order_items),
+rc AS (SELECT DISTINCT code, description, lower(rtrim(code)) AS k FROM ref_codes WHERE code_set = 'order_status'),
+per AS (SELECT order_id, sum(order_item_price) AS v FROM oi GROUP BY order_id)
+SELECT rc.code AS order_status_code, rc.description AS order_status_description, CAST(count(*) AS BIGINT) AS orders,
+  CAST(coalesce(sum(per.v), 0) AS DECIMAL(29,4)) AS item_value
+FROM o LEFT JOIN rc ON rc.k = lower(rtrim(o.order_status_code)) LEFT JOIN per ON per.order_id = o.order_id
+GROUP BY 1, 2"""
+
+WEEKEND_SALES_SHARE_SQL = """
+WITH oi AS (SELECT DISTINCT * FROM order_items),
+o AS (SELECT DISTINCT * FROM shop_orders WHERE date_order_placed IS NOT NULL),
+x AS (SELECT year(o.date_order_placed) AS y, dayofweek(o.date_order_placed) IN (0, 6) AS w, oi.order_item_price AS p
+      FROM oi JOIN o ON o.order_id = oi.order_id),
+a AS (SELECT y, coalesce(sum(CASE WHEN w THEN p END), 0) AS we, coalesce(sum(CASE WHEN NOT w THEN p END), 0) AS wd
+      FROM x GROUP BY y)
+SELECT CAST(y AS INTEGER) AS year, CAST(we AS DECIMAL(29,4)) AS weekend_value, CAST(wd AS DECIMAL(29,4)) AS weekday_value,
+  CASE WHEN we + wd <> 0 THEN CAST(we AS DOUBLE) / CAST(we + wd AS DOUBLE) END AS weekend_share
+FROM a"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', date_order_placed) AS DATE) AS m FROM shop_orders
+           WHERE customer_id IS NOT NULL AND date_order_placed IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS c FROM a GROUP BY customer_id),
+s AS (SELECT c, count(*) AS n FROM f GROUP BY c)
+SELECT f.c AS cohort_month, CAST((year(a.m) * 12 + month(a.m)) - (year(f.c) * 12 + month(f.c)) AS INTEGER) AS months_since,
+  CAST(count(*) AS BIGINT) AS customers, CAST(s.n AS BIGINT) AS cohort_size
+FROM a JOIN f ON f.customer_id = a.customer_id JOIN s ON s.c = f.c GROUP BY 1, 2, 4"""
+
+PAYMENT_METHOD_MIX_SQL = """
+WITH m AS (SELECT DISTINCT * FROM customer_payment_methods),
+rc AS (SELECT DISTINCT code, description, lower(rtrim(code)) AS k FROM ref_codes WHERE code_set = 'payment_method')
+SELECT rc.code AS payment_method_code, rc.description AS payment_method_description,
+  CAST(count(DISTINCT m.customer_payment_id) AS BIGINT) AS stored_methods,
+  CAST(count(DISTINCT m.customer_id) AS BIGINT) AS customers
+FROM m LEFT JOIN rc ON rc.k = lower(rtrim(m.payment_method_code)) GROUP BY 1, 2"""
+
+FACT_TOTALS_SQL = _with(*SOURCE_CTES, STAGING_CTE, """g AS (
+SELECT DISTINCT order_item_id, shipment_id, invoice_number, payment_id, customer_id, product_id, order_id,
+  order_item_quantity, order_item_price, payment_amount, order_details, date_order_placed, payment_date,
+  shipment_date, invoice_date FROM staging)""") + """
+SELECT CAST(count(*) AS BIGINT) AS fact_rows,
+  CAST((SELECT count(DISTINCT order_item_id) FROM g) AS BIGINT) AS items,
+  CAST(coalesce((SELECT sum(p) FROM (SELECT order_item_id, max(order_item_price) AS p FROM g GROUP BY 1)), 0)
+       AS DECIMAL(29,4)) AS item_value_once,
+  CAST(coalesce(sum(order_item_price), 0) AS DECIMAL(29,4)) AS item_value_over_fact,
+  CAST(coalesce((SELECT sum(a) FROM (SELECT payment_id, max(payment_amount) AS a FROM g
+                 WHERE payment_id IS NOT NULL GROUP BY 1)), 0) AS DECIMAL(29,4)) AS payment_once
+FROM g"""
