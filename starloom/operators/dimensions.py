@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cleanse import conform, fill_na, ntz
 from starloom.operators.keys import assign_keys, next_key
+from starloom.operators.workspace import Workspace
 from starloom.spec import DimSpec, Scd2Spec
 
 
@@ -22,15 +23,18 @@ def one_row_per(df: DataFrame, keys: Sequence[str], attrs: Sequence[str],
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{a}").alias(a) for a in attrs])
 
 
-def initial_history(staging: DataFrame, spec: Scd2Spec) -> DataFrame:
+def initial_history(staging: DataFrame, spec: Scd2Spec, ws: Workspace | None = None) -> DataFrame:
     """First load of a Type 2 dimension: one open version per business key found
-    in staging, keys 1.. in business-key order."""
+    in staging, keys 1.. in business-key order. With a workspace, the members
+    are written once before numbering, which scans them three times."""
     bk = spec.business_key
     attrs = spec.attributes
     rows = staging.where(F.col(bk).isNotNull()).select(bk, *attrs)
     prefer = [spec.tiebreak] if spec.tiebreak else []
     members = fill_na(one_row_per(rows, [bk], attrs, prefer), spec.fill_na)
     opened = members.withColumns({spec.current_flag: F.lit(True), spec.end_date: ntz(spec.open_end)})
+    if ws is not None:
+        opened = ws.stash(opened, f"{spec.table.name}-members")
     return conform(assign_keys(opened, spec.surrogate_key, [bk], 1), spec.table)
 
 
@@ -45,9 +49,12 @@ def plain_rows(staging: DataFrame, spec: DimSpec, fills: dict[str, object] | Non
     return one_row_per(rows, spec.natural_key, spec.attributes)
 
 
-def load_dimension(staging: DataFrame, spec: DimSpec, fills: dict[str, object] | None = None) -> DataFrame:
+def load_dimension(staging: DataFrame, spec: DimSpec, fills: dict[str, object] | None = None,
+                   ws: Workspace | None = None) -> DataFrame:
     """First load of a dimension without history: keys 1.. in natural-key order."""
     rows = plain_rows(staging, spec, fills)
+    if ws is not None:
+        rows = ws.stash(rows, f"{spec.table.name}-members")
     return conform(assign_keys(rows, spec.surrogate_key, list(spec.natural_key), 1), spec.table)
 
 

@@ -11,6 +11,7 @@ from starloom import shop
 from starloom.functions.calendar import date_key
 from starloom.functions.cleanse import conform
 from starloom.operators.keys import assign_keys, lookup_key
+from starloom.operators.workspace import Workspace
 from starloom.spec import Scd2Spec
 
 # Staging columns the fact copies besides its grain and natural keys.
@@ -28,11 +29,19 @@ def fact_grain(staging: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def build_fact(staging: DataFrame, customers: DataFrame, products: DataFrame, shipments: DataFrame,
-               invoice_payments: DataFrame) -> DataFrame:
+               invoice_payments: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """The order fact: dimension keys by natural key (current versions for the
     history-keeping dimensions), date key of the order date, and ``fact_key``
-    0.. in grain order."""
-    rows = fact_grain(staging).withColumn("_payment_or_0", F.coalesce(F.col("payment_id"), F.lit(0).cast("long")))
+    0.. in grain order.
+
+    Fact keys are numbered on the grain rows before the lookups: every lookup is
+    a left join to a table unique on its key, so it keeps the row count, and the
+    numbering passes then scan the (written) grain instead of the joined plan."""
+    grain = fact_grain(staging)
+    if ws is not None:
+        grain = ws.stash(grain, "fact_grain")
+    rows = assign_keys(grain, "fact_key", list(shop.FACT_GRAIN), 0).withColumn(
+        "_payment_or_0", F.coalesce(F.col("payment_id"), F.lit(0).cast("long")))
     cur_c = customers.where(F.col("is_current"))
     cur_p = products.where(F.col("is_current"))
     keyed = lookup_key(rows, cur_c, {"customer_id": "customer_id"}, "customer_key")
@@ -41,8 +50,7 @@ def build_fact(staging: DataFrame, customers: DataFrame, products: DataFrame, sh
     keyed = lookup_key(keyed, invoice_payments,
                        {"invoice_number": "invoice_number", "_payment_or_0": "payment_id"}, "invoice_payment_key")
     keyed = keyed.withColumn("date_key", date_key(F.to_date(F.col("date_order_placed"))))
-    numbered = assign_keys(keyed, "fact_key", list(shop.FACT_GRAIN), 0)
-    return conform(numbered, shop.FACT_ORDERS)
+    return conform(keyed, shop.FACT_ORDERS)
 
 
 def validity(history: DataFrame, spec: Scd2Spec) -> DataFrame:

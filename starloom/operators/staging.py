@@ -31,9 +31,30 @@ from starloom.functions.codes import checked_broadcast, resolve_codes
 from starloom.spec import CodeLookup
 
 
+# Join key each source is deduplicated on. Hash-partitioning a table by the key
+# of its next join satisfies both the de-duplication (which needs equal rows
+# together) and that join, so the table is shuffled once instead of twice.
+# Only keys with a bounded number of rows per value are listed: orders are left
+# to the optimizer because one customer (guest checkout) can hold a large share
+# of them, and only optimizer-placed exchanges can be split when skewed.
+DEDUPE_KEYS = {
+    "order_items": "order_item_id",
+    "invoices": "invoice_number",
+    "payments": "invoice_number",
+    "shipments": "shipment_id",
+    "shipment_items": "shipment_id",
+    "customers": "customer_id",
+    "customer_payment_methods": "customer_id",
+}
+
+
 def dedupe_sources(src: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Exact repeated rows count once."""
-    return {name: df.distinct() for name, df in src.items()}
+    out = {}
+    for name, df in src.items():
+        key = DEDUPE_KEYS.get(name)
+        out[name] = (df.repartition(key) if key else df).distinct()
+    return out
 
 
 def customer_methods(customers: DataFrame, methods: DataFrame, ref: DataFrame) -> DataFrame:

@@ -51,19 +51,19 @@ class MartBuilder:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self.ws.stash(initial_history(self.staging, shop.CUSTOMER_HISTORY), "dim_customers_initial")
+        return self.ws.stash(initial_history(self.staging, shop.CUSTOMER_HISTORY, self.ws), "dim_customers_initial")
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return self.ws.stash(initial_history(self.staging, shop.PRODUCT_HISTORY), "dim_products_initial")
+        return self.ws.stash(initial_history(self.staging, shop.PRODUCT_HISTORY, self.ws), "dim_products_initial")
 
     @cached_property
     def dim_shipments(self) -> DataFrame:
-        return self.ws.stash(load_dimension(self.staging, shop.SHIPMENT_DIM), "dim_shipments")
+        return self.ws.stash(load_dimension(self.staging, shop.SHIPMENT_DIM, ws=self.ws), "dim_shipments")
 
     @cached_property
     def dim_invoice_payments(self) -> DataFrame:
-        dim = load_dimension(self.staging, shop.INVOICE_PAYMENT_DIM, {"payment_id": 0})
+        dim = load_dimension(self.staging, shop.INVOICE_PAYMENT_DIM, {"payment_id": 0}, self.ws)
         return self.ws.stash(dim, "dim_invoice_payments")
 
     @cached_property
@@ -114,13 +114,13 @@ class MartBuilder:
     @cached_property
     def fact_orders(self) -> DataFrame:
         fact = build_fact(self.staging, self.dim_customers, self.dim_products, self.dim_shipments,
-                          self.dim_invoice_payments)
+                          self.dim_invoice_payments, self.ws)
         return self.ws.stash(fact, "fact_orders_initial")
 
     @cached_property
     def fact_after_merges(self) -> DataFrame:
         fact = build_fact(self.staging, self.customer_history, self.product_history, self.dim_shipments,
-                          self.dim_invoice_payments)
+                          self.dim_invoice_payments, self.ws)
         return self.ws.stash(fact, "fact_orders")
 
     def initial_mart(self) -> dict[str, DataFrame]:
