@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 # Ranges per numbering run. The offset table has one row per range, so its size
 # is bounded by this number whatever the data volume.
 MAX_RANGES = 4096
-TARGET_ROWS_PER_RANGE = 2_000_000
 
 
 def _numeric(c: Column, dtype: T.DataType) -> Column:
@@ -93,7 +92,11 @@ def lookup_split(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> tuple[Data
 
 def lookup_key(df: DataFrame, dim: DataFrame, on: dict[str, str] | Sequence[str], key: str) -> DataFrame:
     """Add the dimension's surrogate ``key`` by natural key; a miss, or a NULL
-    natural key, gives NULL. ``on`` maps ``df`` columns to ``dim`` columns."""
+    natural key, gives NULL. ``on`` maps ``df`` columns to ``dim`` columns.
+
+    Rows with a NULL natural key cannot match, so they bypass the join: left in
+    the join they would all hash to one reducer (unshipped items are about half
+    of the fact's rows, for instance)."""
     mapping = dict(on) if isinstance(on, dict) else {c: c for c in on}
     side = dim.select(*[F.col(d).alias(f"_lk_{i}") for i, d in enumerate(mapping.values())],
                       F.col(key))
@@ -102,4 +105,11 @@ def lookup_key(df: DataFrame, dim: DataFrame, on: dict[str, str] | Sequence[str]
         term = F.col(c) == F.col(f"_lk_{i}")
         cond = term if cond is None else cond & term
     out = df.drop(key) if key in df.columns else df
-    return out.join(side, cond, "left").drop(*[f"_lk_{i}" for i in range(len(mapping))])
+    any_null = None
+    for c in mapping:
+        test = F.col(c).isNull()
+        any_null = test if any_null is None else any_null | test
+    joined = (out.where(~any_null).join(side, cond, "left")
+              .drop(*[f"_lk_{i}" for i in range(len(mapping))]))
+    bypass = out.where(any_null).withColumn(key, F.lit(None).cast(dim.schema[key].dataType))
+    return joined.unionByName(bypass)
