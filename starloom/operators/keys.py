@@ -90,26 +90,31 @@ def lookup_split(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> tuple[Data
     return df.join(keys, list(on), "left_semi"), df.join(keys, list(on), "left_anti")
 
 
+# NULL natural keys are spread over this many join-key values (see lookup_key).
+NULL_SPREAD = 1024
+
+
 def lookup_key(df: DataFrame, dim: DataFrame, on: dict[str, str] | Sequence[str], key: str) -> DataFrame:
     """Add the dimension's surrogate ``key`` by natural key; a miss, or a NULL
     natural key, gives NULL. ``on`` maps ``df`` columns to ``dim`` columns.
 
-    Rows with a NULL natural key cannot match, so they bypass the join: left in
-    the join they would all hash to one reducer (unshipped items are about half
-    of the fact's rows, for instance)."""
+    Rows with a NULL natural key cannot match, but in a shuffled join they would
+    all hash to one reducer (unshipped items are about half of the fact's rows,
+    for instance). A spread column joins the key: 0 on the dimension side and
+    for non-NULL keys, a hash of the row for NULL keys, so those rows scatter
+    over all partitions and still match nothing."""
     mapping = dict(on) if isinstance(on, dict) else {c: c for c in on}
     side = dim.select(*[F.col(d).alias(f"_lk_{i}") for i, d in enumerate(mapping.values())],
-                      F.col(key))
-    cond = None
-    for i, c in enumerate(mapping):
-        term = F.col(c) == F.col(f"_lk_{i}")
-        cond = term if cond is None else cond & term
+                      F.col(key), F.lit(0).cast("int").alias("_lk_spread_d"))
     out = df.drop(key) if key in df.columns else df
     any_null = None
     for c in mapping:
         test = F.col(c).isNull()
         any_null = test if any_null is None else any_null | test
-    joined = (out.where(~any_null).join(side, cond, "left")
-              .drop(*[f"_lk_{i}" for i in range(len(mapping))]))
-    bypass = out.where(any_null).withColumn(key, F.lit(None).cast(dim.schema[key].dataType))
-    return joined.unionByName(bypass)
+    spread = F.when(any_null, F.pmod(F.xxhash64(*[F.col(c) for c in out.columns]), F.lit(NULL_SPREAD)))
+    out = out.withColumn("_lk_spread", F.coalesce(spread, F.lit(0)).cast("int"))
+    cond = F.col("_lk_spread") == F.col("_lk_spread_d")
+    for i, c in enumerate(mapping):
+        cond = cond & (F.col(c) == F.col(f"_lk_{i}"))
+    return (out.join(side, cond, "left")
+            .drop("_lk_spread", "_lk_spread_d", *[f"_lk_{i}" for i in range(len(mapping))]))
