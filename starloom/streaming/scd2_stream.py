@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cleanse import conform
 from starloom.operators.keys import assign_keys, next_key
-from starloom.operators.scd import STAMP, prepare_batches, scd2_apply
+from starloom.operators.scd import prepare_batches, scd2_apply
 from starloom.operators.workspace import Workspace
 from starloom.sources.sinks import latest_snapshot, publish_snapshot, read_snapshot
 from starloom.spec import Scd2Spec, Table
@@ -124,4 +124,4 @@ def run_scd2_stream(spark: SparkSession, landing: str, checkpoint: str, sink: Sc
         raise query.exception()
 
 
-__all__ = ["Scd2StreamSink", "keep_keys", "run_scd2_stream", "STAMP"]
+__all__ = ["Scd2StreamSink", "keep_keys", "run_scd2_stream"]

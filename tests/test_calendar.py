@@ -20,7 +20,7 @@ COLS = ["day_suffix", "weekday", "weekday_name", "day_of_year", "week_of_month",
         "quarter_name", "mmyyyy", "month_year", "is_weekend"]
 
 
-def test_reference_range_excludes_its_end(spark):
+def test_half_open_range_excludes_its_end(spark):
     cal = build_calendar(spark, dt.date(2016, 1, 1), dt.date(2016, 12, 31))
     rows = {r.date_key: r for r in cal.collect()}
     assert len(rows) == 365
