@@ -121,3 +121,17 @@ def test_conflicting_rows_in_one_batch_fail(spark):
     two = b.unionByName(b.withColumn("product_name", F.lit("Lamp 2")))
     with pytest.raises(Exception, match="conflicting change rows"):
         reduce_batches(two, shop.PRODUCT_HISTORY).collect()
+
+
+@pytest.mark.parametrize("job,initial,key", [
+    ("scd2_products_literal", "dim_products_initial", "product_key"),
+    ("scd2_customers_literal", "dim_customers_initial", "customer_key"),
+])
+def test_legacy_merge_jobs_keep_every_row_and_distinct_keys(spark, sf_small, job, initial, key):
+    from starloom.plans import history, loads
+    out = getattr(history, job)(spark, sf_small)
+    first = getattr(loads, initial)(spark, sf_small)
+    keys = [r[0] for r in out.select(key).collect()]
+    assert len(keys) == len(set(keys))
+    assert set(r[0] for r in first.select(key).collect()) <= set(keys)
+    assert out.count() >= first.count()
