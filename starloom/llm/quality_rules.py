@@ -76,7 +76,7 @@ def fails(stats: Column) -> Column:
     return (stats["n_words"] < MIN_WORDS) | (100 * stats["n_repeat_words"] > MAX_REPEATED_PERCENT * stats["n_words"])
 
 
-def host_rates(docs: DataFrame, host: str, failed: str) -> DataFrame:
+def host_rates(docs: DataFrame, host: str, failed: str, work: Workspace) -> DataFrame:
     """Per host: documents, failures and the failure rate shrunk by the corpus prior.
 
     The prior's mean is the failure rate of all documents. Its strength comes from
@@ -85,6 +85,7 @@ def host_rates(docs: DataFrame, host: str, failed: str) -> DataFrame:
     n_docs, n_failed, failure_rate. Documents without a host are left out."""
     hosts = (docs.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
              .agg(F.count("*").alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed")))
+    hosts = work.stash(hosts, "hosts")
     total = hosts.agg(
         F.count("*").alias("hosts"), F.sum("n_docs").alias("n"), F.sum("n_failed").alias("f"),
         F.sum(F.col("n_docs").cast("double") ** 2).alias("nn"),
@@ -118,15 +119,16 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", carry: list
     empty texts have no words and fail; documents without a host are judged by
     their text alone; equal rows get equal verdicts; an empty table gives an empty
     result. Texts are measured once; the result is written before hosts are
-    counted, so that counting reads two small columns."""
+    counted, so that counting reads two small columns, and the counts per host are
+    written, so that Spark knows their size when it joins them."""
     carry = docs.columns if carry is None else carry
     verdict, at, bad, at_rates, rate_name = (
         free_name(docs, x) for x in ("verdict", "host_key", "failed", "rated_host", "host_rate"))
     measured = docs.select(*[F.col(quoted(c)) for c in carry], F.col(quoted(host)).alias(at),
                            text_statistics(F.col(quoted(text))).alias(verdict))
-    measured = Workspace.fresh(docs.sparkSession, "quality-rules").stash(
-        measured.withColumn(bad, fails(F.col(verdict))), "measured")
-    rates = host_rates(measured, at, bad).select(F.col("host").alias(at_rates),
+    work = Workspace.fresh(docs.sparkSession, "quality-rules")
+    measured = work.stash(measured.withColumn(bad, fails(F.col(verdict))), "measured")
+    rates = host_rates(measured, at, bad, work).select(F.col("host").alias(at_rates),
                                                   F.col("failure_rate").alias(rate_name))
     rate = F.col(rate_name)
     return measured.join(rates, F.col(at) == F.col(at_rates), "left").select(
