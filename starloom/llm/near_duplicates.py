@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations, repeat
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -171,15 +172,26 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """``docs`` with one row of each near-duplicate group: that with the smallest id.
 
     Rows without an id stay only where their whole group has none; of equal ids one
-    row stays."""
-    fp, row = free_name(docs, "fp"), free_name(docs, "row")
+    row stays. Texts are never shuffled: they are written once, bucketed by the task
+    that wrote them, and each bucket meets the list of its rows to leave out."""
+    fp, row, part = (free_name(docs, x) for x in ("fp", "row", "part"))
     work = Workspace.fresh(docs.sparkSession, "near-duplicates")
-    marked = work.stash(docs.withColumns({fp: fingerprint(F.col(quoted(text)), shingle_words),
-                                          row: F.monotonically_increasing_id()}), "marked")
+    numbered = docs.withColumns({fp: fingerprint(F.col(quoted(text)), shingle_words), row: F.monotonically_increasing_id()})
+    # The upper bits of such a number are those of the writing task.
+    marked = _stash_bucketed(numbered.withColumn(part, F.shiftright(row, 33)), part, work)
     members = near_duplicate_groups(marked, doc_id, fp, work, max_bits).select("fingerprint", "group")
     narrow = marked.select(F.col(quoted(doc_id)).alias("id"), F.col(fp).alias("fp"), F.col(row).alias("row"))
     grouped = work.stash(narrow.join(members, F.col("fp") == F.col("fingerprint")).select("id", "row", "group"), "grouped")
     first = grouped.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("kept"))
-    spare = grouped.join(first, (grouped["group"] == first["group"]) & (F.col("row") == F.col("kept")), "left_anti")
-    spare = spare.select(F.col("row").alias("spare"))
-    return only(marked.join(spare, F.col(row) == F.col("spare"), "left_anti"), docs.columns)
+    spare = grouped.join(work.stash(first, "kept"), F.col("row") == F.col("kept"), "left_anti")
+    spare = spare.groupBy(F.shiftright("row", 33).alias("of")).agg(F.collect_list("row").alias("spare"))
+    met = marked.join(spare.hint("shuffle_hash"), F.col(part) == F.col("of"), "left")
+    return only(met.where(F.col("spare").isNull() | ~F.array_contains("spare", F.col(row))), docs.columns)
+
+
+def _stash_bucketed(df: DataFrame, by: str, work: Workspace) -> DataFrame:
+    """``df`` written once in buckets of ``by``, as many as a shuffle has partitions."""
+    spark = df.sparkSession
+    name = f"marked_{uuid4().hex}"
+    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), by).saveAsTable(name, path=work.path("marked"))
+    return spark.table(name)
