@@ -42,7 +42,7 @@ def html_lines(html: Column) -> Column:
 
 def text_lines(text: Column) -> Column:
     """The lines of a plain text, trimmed, without blank ones; NULL has none."""
-    return F.array_remove(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), F.trim), "")
+    return F.array_remove(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line)), "")
 
 
 def boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
