@@ -36,7 +36,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("starloom").getOrCreate()
     if args.command == "refresh":
-        refresh_mart(spark, args.source_dir, args.mart_root).show(truncate=False)
+        gate = refresh_mart(spark, args.source_dir, args.mart_root)
+        gate.show(truncate=False)
+        if not gate.where("not passed").isEmpty():
+            raise SystemExit("the mart failed its checks and was not published")
     else:
         find_job(args.job)(spark, args.source_dir).write.mode("errorifexists").parquet(args.out_dir)
 

@@ -16,8 +16,9 @@ from starloom.spec import DimSpec, Scd2Spec
 def one_row_per(df: DataFrame, keys: Sequence[str], attrs: Sequence[str],
                 prefer: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys``: the row whose ``prefer`` columns are lowest (NULL
-    last), then the lowest attributes. Partial aggregation runs map-side, so a
-    key repeated across many fan-out rows shrinks before the shuffle."""
+    last), then the lowest attributes. Fan-out rows repeat the same values, so
+    a hash aggregate first leaves few rows to choose from."""
+    df = df.select(*dict.fromkeys([*keys, *attrs, *prefer])).distinct()
     order = [F.struct(*[x for p in prefer for x in (F.col(p).isNull(), F.col(p))], *attrs)]
     best = F.min_by(F.struct(*attrs), order[0]).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{a}").alias(a) for a in attrs])

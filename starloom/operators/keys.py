@@ -1,10 +1,9 @@
 """Surrogate keys and key lookups.
 
 ``assign_keys`` numbers rows densely in a given order without a global
-single-partition window: rows are cut into value ranges of the leading order
-column (bounds from ``approxQuantile``), numbered inside each range, and shifted
-by the row counts of all lower ranges. The result depends only on the data and
-the order, never on how the input is partitioned.
+single-partition window: rows are range-partitioned in that order and written once,
+numbered inside each range, and shifted by the row counts of all lower ranges. The
+result depends only on the data and the order, never on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -13,67 +12,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Ranges per numbering run. The offset table has one row per range, so its size
-# is bounded by this number whatever the data volume.
-MAX_RANGES = 4096
+from starloom.operators.workspace import Workspace
 
 
-def _numeric(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")) if isinstance(dtype, T.TimestampNTZType) \
-            else F.unix_micros(c)
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c)
-    return c.cast("double")
-
-
-def _range_index(value: Column, bounds: Sequence[float]) -> Column:
-    """Index of the range holding ``value``: the number of bounds <= value,
-    as a balanced tree of comparisons (codegen friendly). NULL goes to 0."""
-
-    def tree(lo: int, hi: int) -> Column:
-        # answer lies in [lo, hi]; bounds[lo .. hi-1] decide it
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value >= F.lit(bounds[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
-
-    return F.when(value.isNull(), F.lit(0)).otherwise(tree(0, len(bounds)))
-
-
-def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column], start: int = 1,
-                ranges: int | None = None) -> DataFrame:
+def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column], start: int = 1) -> DataFrame:
     """Add ``key`` = ``start`` + rank of the row in ``order_by`` order (0-based).
 
-    The first ``order_by`` entry must be a column name of a numeric, date or
-    timestamp column; ties on the full order get distinct keys in an arbitrary
-    order, so give a total order when keys must be reproducible."""
-    lead = order_by[0]
-    if not isinstance(lead, str):
-        raise TypeError("the leading order column must be given by name")
-    spark = df.sparkSession
-    value = _numeric(F.col(lead), df.schema[lead].dataType)
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(1, min(ranges, MAX_RANGES))
-    bounds: list[float] = []
-    if ranges > 1:
-        probe = df.select(value.alias("_v"))
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = sorted(set(probe.approxQuantile("_v", probs, 1.0 / (4 * ranges))))
-    ranged = df.withColumn("_range", _range_index(value, bounds))
-    counts = ranged.groupBy("_range").count()
-    offsets = counts.select(
-        "_range",
-        F.coalesce(F.sum("count").over(Window.orderBy("_range")
-                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"))
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    numbered = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols)))
-    return (numbered.join(F.broadcast(offsets), "_range")
+    Ties on the full order get distinct keys in an arbitrary order, so give a total
+    order when keys must be reproducible. The offset table that is broadcast has one
+    row per shuffle partition."""
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = Workspace.fresh(df.sparkSession, "keys").stash(
+        df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranged")
+    below = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(below), F.lit(0)).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranged.withColumn("_rn", rank).join(F.broadcast(offsets), "_range")
             .withColumn(key, (F.lit(start) + F.col("_offset") + F.col("_rn") - 1).cast("long"))
             .drop("_range", "_offset", "_rn"))
 
@@ -100,12 +55,12 @@ def lookup_key(df: DataFrame, dim: DataFrame, on: dict[str, str] | Sequence[str]
 
     Rows with a NULL natural key cannot match, but in a shuffled join they would
     all hash to one reducer (unshipped items are about half of the fact's rows,
-    for instance). A spread column joins the key: 0 on the dimension side and
-    for non-NULL keys, a hash of the row for NULL keys, so those rows scatter
+    for instance). A spread column joins the key: 0 on the dimension side (whose
+    surrogate keys are never NULL; a constant would be optimised away) and for non-NULL keys, a hash of the row for NULL keys, so those rows scatter
     over all partitions and still match nothing."""
     mapping = dict(on) if isinstance(on, dict) else {c: c for c in on}
     side = dim.select(*[F.col(d).alias(f"_lk_{i}") for i, d in enumerate(mapping.values())],
-                      F.col(key), F.lit(0).cast("int").alias("_lk_spread_d"))
+                      F.col(key), F.col(key).isNull().cast("int").alias("_lk_spread_d"))
     out = df.drop(key) if key in df.columns else df
     any_null = None
     for c in mapping:

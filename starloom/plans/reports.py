@@ -84,11 +84,11 @@ def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 10) -
     """The ``k`` products with the highest item value (ties: smaller id first)."""
     src = _src(spark, source_dir)
     products = src["products"].distinct().select("product_id", "product_name")
-    items = distinct_items(src).join(products.select("product_id"), "product_id", "left_semi")
-    totals = (items.groupBy("product_id")
+    totals = (distinct_items(src).groupBy("product_id")
               .agg(F.sum("order_item_price").cast(MONEY_SUM).alias("item_value"),
                    F.count_distinct("order_item_id").alias("items"))
-              .where(F.col("item_value").isNotNull()))
+              .where(F.col("item_value").isNotNull())
+              .join(products.select("product_id"), "product_id", "left_semi"))
     # top-k: each partition keeps its best k, then one small merge
     top = totals.orderBy(F.col("item_value").desc(), F.col("product_id").asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(

@@ -7,8 +7,8 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from starloom.functions.cleanse import apply_defaults
 from starloom.spec import Table
 
 
@@ -38,8 +38,5 @@ def create_mart(spark: SparkSession, database: str, tables: Iterable[Table], loc
 
 def append_rows(df: DataFrame, table: Table, target: str) -> None:
     """Append ``df`` to the catalog table ``target``, matching columns by name
-    and casting to the declared types; omitted columns are NULL."""
-    present = set(df.columns)
-    cols = [(F.col(c.name) if c.name in present else F.lit(None)).cast(c.dtype).alias(c.name)
-            for c in table.columns]
-    df.select(*cols).write.insertInto(target)
+    and casting to the declared types; omitted columns get their declared default."""
+    apply_defaults(df, table).write.insertInto(target)

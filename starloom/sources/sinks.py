@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_PUBLISHED"
+POINTERS = "_published"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -54,7 +54,8 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """First line of a small file, or None where there is none."""
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -71,24 +72,41 @@ def new_snapshot(root: str) -> str:
     return f"{root.rstrip('/')}/snapshots/{uuid.uuid4().hex}"
 
 
-def publish_snapshot(spark: SparkSession, root: str, snapshot: str) -> None:
+def _pointers(spark: SparkSession, root: str) -> list[str]:
+    """Names of the published pointers, oldest first."""
+    fs, folder, _ = _fs(spark, f"{root.rstrip('/')}/{POINTERS}")
+    if not fs.exists(folder):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    return sorted(n for n in names if n[0].isdigit())
+
+
+def publish_snapshot(spark: SparkSession, root: str, snapshot: str, mark: str = "") -> None:
     """Make ``snapshot`` the one readers see.
 
-    The pointer is written under a temporary name and renamed over the old one,
-    so a reader sees either the old or the new snapshot, never a mix."""
-    fs, final, jvm = _fs(spark, f"{root.rstrip('/')}/{POINTER}")
-    tmp_path = f"{root.rstrip('/')}/.{POINTER}-{uuid.uuid4().hex}"
+    The pointer is written under a temporary name and renamed to the next free
+    number, so a reader sees either the old or the new snapshot, never a mix.
+    ``mark`` (letters, digits and dashes) says what the snapshot holds; ask for it
+    with ``is_published``."""
+    folder = f"{root.rstrip('/')}/{POINTERS}"
+    tmp_path = f"{folder}/.new-{uuid.uuid4().hex}"
     _write_text(spark, tmp_path, snapshot)
-    tmp = jvm.org.apache.hadoop.fs.Path(tmp_path)
-    if fs.exists(final):
-        fs.delete(final, False)
-    if not fs.rename(tmp, final):
+    found = _pointers(spark, root)
+    number = int(found[-1].split("_")[0]) + 1 if found else 1
+    fs, final, jvm = _fs(spark, f"{folder}/{number:012d}_{mark}")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp_path), final):
         raise RuntimeError(f"could not publish {snapshot}")
 
 
+def is_published(spark: SparkSession, root: str, mark: str) -> bool:
+    """Whether a snapshot with this mark was ever published."""
+    return any(name.partition("_")[2] == mark for name in _pointers(spark, root))
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The published snapshot folder, or None before the first publish."""
-    return _read_text(spark, f"{root.rstrip('/')}/{POINTER}")
+    found = _pointers(spark, root)
+    return read_text(spark, f"{root.rstrip('/')}/{POINTERS}/{found[-1]}") if found else None
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -4,8 +4,9 @@ follows them.
 A file-source stream (declared schema, progress in a checkpoint) feeds a
 ``foreachBatch`` sink. Each micro-batch:
 
-1. appends its rows to the sink's change log under the micro-batch id (a
-   replayed micro-batch overwrites its own entry, so nothing applies twice);
+1. is skipped if its result was published before; otherwise its rows go to the
+   sink's change log under the ids of stream and micro-batch (a replay overwrites
+   its own entry, and a new checkpoint never meets entries of an old one);
 2. recomputes the history of the business keys it touches from the base
    dimension and every logged row of those keys, exactly as the batch merge
    does -- so a row arriving after rows of a later batch still lands in stamp
@@ -13,8 +14,9 @@ A file-source stream (declared schema, progress in a checkpoint) feeds a
 3. keeps the surrogate key of every version that already existed (matched on
    business key and start of validity) and numbers new versions above the
    largest key so far;
-4. writes the new dimension as a snapshot and moves the published pointer to it,
-   so readers see each micro-batch's result all at once or not at all.
+4. writes the new dimension to a fresh folder and publishes it together with its
+   ids, so readers see each micro-batch's result all at once or not at all, and a
+   stop at any point leaves a micro-batch that can be run again.
 
 No streaming state store or watermark is used and no row is dropped for
 lateness: the dimension snapshot and the change log are the sink's only state.
@@ -22,6 +24,8 @@ lateness: the dimension snapshot and the change log are the sink's only state.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +33,8 @@ from starloom.functions.cleanse import conform
 from starloom.operators.keys import assign_keys, next_key
 from starloom.operators.scd import prepare_batches, scd2_apply
 from starloom.operators.workspace import Workspace
-from starloom.sources.sinks import latest_snapshot, publish_snapshot, read_snapshot
+from starloom.sources.sinks import (is_published, latest_snapshot, new_snapshot, publish_snapshot, read_snapshot,
+                                    read_text)
 from starloom.spec import Scd2Spec, Table
 
 DIMENSION = "dimension"
@@ -58,24 +63,26 @@ class Scd2StreamSink:
         if latest_snapshot(self.spark, self.store) is not None:
             return
         conform(base_dim, self.spec.table).write.mode("overwrite").parquet(self.base_path)
-        first = f"{self.store}/snapshots/initial"
-        self.spark.read.parquet(self.base_path).write.mode("overwrite").parquet(f"{first}/{DIMENSION}")
+        first = new_snapshot(self.store)
+        self.spark.read.parquet(self.base_path).write.parquet(f"{first}/{DIMENSION}")
         publish_snapshot(self.spark, self.store, first)
 
     def current(self) -> DataFrame:
         return read_snapshot(self.spark, self.store, DIMENSION)
 
-    def __call__(self, micro: DataFrame, epoch_id: int) -> None:
-        if micro.isEmpty():
+    def apply(self, micro: DataFrame, epoch_id: int, stream: str = "direct") -> None:
+        """Bring the dimension up to date with one micro-batch of the named stream."""
+        mark = f"{stream}-{epoch_id}"
+        if is_published(self.spark, self.store, mark) or micro.isEmpty():
             return
         spec, bk = self.spec, self.spec.business_key
         rows = micro.select(*self.feed.names).distinct()
-        rows.write.mode("overwrite").parquet(f"{self.log_path}/epoch={epoch_id}")
+        rows.write.mode("overwrite").parquet(f"{self.log_path}/epoch={mark}")
         log = self.spark.read.schema(self.feed.schema).parquet(self.log_path).select(*self.feed.names)
         touched = rows.select(bk).distinct()
 
-        snapshot = f"{self.store}/snapshots/{epoch_id}"
-        ws = Workspace(self.spark, f"{snapshot}/_work")
+        snapshot = new_snapshot(self.store)
+        ws = Workspace.fresh(self.spark, "scd2-stream")
         base = self.spark.read.parquet(self.base_path).join(touched, bk, "left_semi")
         batches = ws.stash(prepare_batches(log.join(touched, bk, "left_semi"), spec, self.ref_codes),
                            "batches")
@@ -85,8 +92,8 @@ class Scd2StreamSink:
         now = self.current()
         out = keep_keys(history, now.join(touched, bk, "left_semi"), spec, next_key(now, spec.surrogate_key))
         result = conform(now.join(touched, bk, "left_anti"), spec.table).unionByName(out)
-        result.write.mode("overwrite").parquet(f"{snapshot}/{DIMENSION}")
-        publish_snapshot(self.spark, self.store, snapshot)
+        result.write.parquet(f"{snapshot}/{DIMENSION}")
+        publish_snapshot(self.spark, self.store, snapshot, mark)
 
 
 def _valid_from(df: DataFrame, spec: Scd2Spec) -> DataFrame:
@@ -117,7 +124,12 @@ def run_scd2_stream(spark: SparkSession, landing: str, checkpoint: str, sink: Sc
     the files that arrived since."""
     stream = (spark.readStream.schema(sink.feed.schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(f"{landing.rstrip('/')}/*"))
-    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+
+    def apply(micro: DataFrame, epoch_id: int) -> None:
+        # A checkpoint names its stream in the file that it starts with.
+        sink.apply(micro, epoch_id, json.loads(read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"])
+
+    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:

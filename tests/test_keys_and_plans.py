@@ -11,13 +11,24 @@ from starloom.sources import read_sources
 def test_keys_are_dense_ordered_and_partition_independent(spark):
     ids = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("k")).distinct()
     a = assign_keys(ids.repartition(1), "key", ["k"], 1)
-    b = assign_keys(ids.repartition(13), "key", ["k"], 1, ranges=16)
+    b = assign_keys(ids.repartition(13), "key", ["k"], 1)
     ra = sorted((r.k, r.key) for r in a.collect())
     rb = sorted((r.k, r.key) for r in b.collect())
     assert ra == rb
     assert [key for _, key in ra] == list(range(1, len(ra) + 1))
 
 
+def test_keys_at_the_partition_count_of_a_cluster(spark):
+    ids = spark.range(0, 3000).select((F.col("id") * 7919 % 100003).alias("k"), F.lit(None).cast("int").alias("x"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4096")
+    try:
+        keyed = assign_keys(ids, "key", ["x", "k"], 0).orderBy("k").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r.key for r in keyed] == list(range(3000))
+
+
 def test_keys_continue_from_a_start(spark):
     df = spark.createDataFrame([(5,), (3,), (9,)], "k long")
     assert sorted((r.k, r.key) for r in assign_keys(df, "key", ["k"], 101).collect()) == [(3, 101), (5, 102), (9, 103)]

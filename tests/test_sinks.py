@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom.sources.sinks import latest_snapshot, new_snapshot, publish_snapshot, read_snapshot
+from starloom.sources.sinks import is_published, latest_snapshot, new_snapshot, publish_snapshot, read_snapshot
 from starloom.session import new_run_dir
 from starloom.plans.quality import refresh_mart
 
@@ -35,3 +35,11 @@ def test_failed_refresh_keeps_the_previous_mart(spark, odd_dir):
 def test_reading_before_any_publish_fails(spark):
     with pytest.raises(FileNotFoundError):
         read_snapshot(spark, new_run_dir(spark, "empty-root"), "t")
+
+
+def test_readers_always_find_a_published_snapshot(spark):
+    root = new_run_dir(spark, "sink-test")
+    for k in range(12):
+        publish_snapshot(spark, root, f"{root}/s{k}", f"run-{k}")
+        assert latest_snapshot(spark, root) == f"{root}/s{k}"
+    assert is_published(spark, root, "run-3") and not is_published(spark, root, "run-12")
