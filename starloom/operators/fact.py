@@ -28,29 +28,46 @@ def fact_grain(staging: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return staging.select(*dict.fromkeys(cols)).distinct()
 
 
-def build_fact(staging: DataFrame, customers: DataFrame, products: DataFrame, shipments: DataFrame,
-               invoice_payments: DataFrame, ws: Workspace | None = None) -> DataFrame:
-    """The order fact: dimension keys by natural key (current versions for the
-    history-keeping dimensions), date key of the order date, and ``fact_key``
-    0.. in grain order.
-
-    Fact keys are numbered on the grain rows before the lookups: every lookup is
-    a left join to a table unique on its key, so it keeps the row count, and the
-    numbering passes then scan the (written) grain instead of the joined plan."""
-    grain = fact_grain(staging)
-    if ws is not None:
-        grain = ws.stash(grain, "fact_grain")
-    rows = assign_keys(grain, "fact_key", list(shop.FACT_GRAIN), 0).withColumn(
-        "_payment_or_0", F.coalesce(F.col("payment_id"), F.lit(0).cast("long")))
-    cur_c = customers.where(F.col("is_current"))
-    cur_p = products.where(F.col("is_current"))
-    keyed = lookup_key(rows, cur_c, {"customer_id": "customer_id"}, "customer_key")
-    keyed = lookup_key(keyed, cur_p, {"product_id": "product_id"}, "product_key")
-    keyed = lookup_key(keyed, shipments, {"shipment_id": "shipment_id"}, "shipment_key")
+def numbered_grain(staging: DataFrame) -> DataFrame:
+    """The fact's grain rows with ``fact_key`` 0.. in grain order.
+
+    Rows are numbered before the lookups: every lookup is a left join to a table
+    unique on its key, so it keeps the rows, and numbering reads the grain alone."""
+    return assign_keys(fact_grain(staging), "fact_key", list(shop.FACT_GRAIN), 0)
+
+
+def other_keys(rows: DataFrame, shipments: DataFrame, invoice_payments: DataFrame) -> DataFrame:
+    """Grain rows with the keys of the dimensions without history and of the order date."""
+    rows = rows.withColumn("_payment_or_0", F.coalesce(F.col("payment_id"), F.lit(0).cast("long")))
+    keyed = lookup_key(rows, shipments, {"shipment_id": "shipment_id"}, "shipment_key")
     keyed = lookup_key(keyed, invoice_payments,
                        {"invoice_number": "invoice_number", "_payment_or_0": "payment_id"}, "invoice_payment_key")
-    keyed = keyed.withColumn("date_key", date_key(F.to_date(F.col("date_order_placed"))))
-    return conform(keyed, shop.FACT_ORDERS)
+    return keyed.withColumn("date_key", date_key(F.to_date(F.col("date_order_placed"))))
+
+
+def build_fact(staging: DataFrame, customers: DataFrame, products: DataFrame, shipments: DataFrame,
+               invoice_payments: DataFrame) -> DataFrame:
+    """The order fact: dimension keys by natural key (current versions for the
+    history-keeping dimensions) and date key of the order date."""
+    keyed = lookup_key(numbered_grain(staging), customers.where("is_current"), {"customer_id": "customer_id"}, "customer_key")
+    keyed = lookup_key(keyed, products.where("is_current"), {"product_id": "product_id"}, "product_key")
+    return conform(other_keys(keyed, shipments, invoice_payments), shop.FACT_ORDERS)
+
+
+def build_fact_as_of(staging: DataFrame, customers: DataFrame, products: DataFrame, shipments: DataFrame,
+                     invoice_payments: DataFrame) -> DataFrame:
+    """The order fact with the customer and product versions valid when the order was placed.
+
+    After the fact's columns come its grain, the natural keys, and the end dates of
+    the versions found."""
+    rows = numbered_grain(staging)
+    for label, history, spec in (("customer", customers, shop.CUSTOMER_HISTORY), ("product", products, shop.PRODUCT_HISTORY)):
+        rows = as_of_lookup(rows, "date_order_placed", history, spec, [f"{label}_key", "end_date"])
+        rows = rows.withColumnRenamed("end_date", f"{label}_end_date")
+    keyed = other_keys(rows, shipments, invoice_payments)
+    return keyed.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in shop.FACT_ORDERS.columns],
+                        "shipment_id", "invoice_number", "payment_id", "customer_id", "customer_end_date",
+                        "product_id", "product_end_date")
 
 
 def validity(history: DataFrame, spec: Scd2Spec) -> DataFrame:
@@ -67,11 +84,13 @@ def as_of_lookup(df: DataFrame, at: str, history: DataFrame, spec: Scd2Spec,
     A version is valid from ``valid_from`` (inclusive, open for the first) to its
     end date (exclusive). It is an equi-join on the business key plus a range
     condition, so each key only meets its own few versions; the NULL-key and
-    NULL-time rows take no version."""
+    NULL-time rows take no version. Versions are written first: joined from files,
+    a key with very many rows in ``df`` can be split over several tasks."""
     bk = spec.business_key
     v = validity(history, spec).select(F.col(bk).alias("_v_bk"), "valid_from",
                                        F.col(spec.end_date).alias("_v_end"),
                                        *[F.col(c).alias(f"_v_{c}") for c in take])
+    v = Workspace.fresh(df.sparkSession, "as-of").stash(v, "versions")
     cond = ((F.col(bk) == F.col("_v_bk"))
             & (F.col("valid_from").isNull() | (F.col(at) >= F.col("valid_from")))
             & (F.col(at) < F.col("_v_end")))

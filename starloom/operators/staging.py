@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from starloom import shop
 from starloom.functions.cleanse import NOT_AVAILABLE, ntz
 from starloom.functions.codes import checked_broadcast, resolve_codes
+from starloom.operators.workspace import Workspace
 from starloom.spec import CodeLookup
 
 
@@ -40,7 +41,6 @@ from starloom.spec import CodeLookup
 DEDUPE_KEYS = {
     "order_items": "order_item_id",
     "invoices": "invoice_number",
-    "payments": "invoice_number",
     "shipments": "shipment_id",
     "shipment_items": "shipment_id",
     "customers": "customer_id",
@@ -117,7 +117,9 @@ def denormalize(src: dict[str, DataFrame], dedupe: bool = True) -> DataFrame:
     """The 56-column staging rows from the ten staging sources (by table name)."""
     s = dedupe_sources(src) if dedupe else dict(src)
     ref = checked_broadcast(s["ref_codes"])
-    cust = customer_methods(s["customers"], s["customer_payment_methods"], ref)
+    # Joined from files, the customer with the most orders can be split over several tasks.
+    cust = Workspace.fresh(ref.sparkSession, "staging").stash(
+        customer_methods(s["customers"], s["customer_payment_methods"], ref), "customers")
     inv = invoice_payments(s["invoices"], s["payments"], ref)
     orders = order_side(s["shop_orders"], cust, inv, ref)
     items = item_side(s["order_items"], s["shipment_items"], s["shipments"], s["products"], ref)

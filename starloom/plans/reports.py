@@ -17,6 +17,7 @@ from starloom.functions.calendar import is_weekend
 from starloom.functions.codes import checked_broadcast, resolve_codes
 from starloom.operators.fact import fact_grain
 from starloom.plans.loads import SOURCE_CTES, STAGING_CTE, _with
+from starloom.operators.workspace import Workspace
 from starloom.plans.mart import MartBuilder
 from starloom.spec import CodeLookup
 
@@ -97,6 +98,25 @@ def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 10) -
                                                               "item_value", "items")
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that orders hold both of, and how much more often than chance.
+
+    Each order is paired with itself only; pairs are counted before they are shuffled
+    on, and a lift of 1 means chance."""
+    held = (_src(spark, source_dir)["order_items"].where("order_id IS NOT NULL AND product_id IS NOT NULL")
+            .select("order_id", "product_id").distinct())
+    held = Workspace.fresh(spark, "baskets").stash(held, "held")
+    other = held.select("order_id", F.col("product_id").alias("other_product_id"))
+    both = held.join(other, "order_id").where("product_id < other_product_id").groupBy(
+        "product_id", "other_product_id").agg(F.count(F.lit(1)).alias("orders_both"))
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_product"))
+    others = orders.select(F.col("product_id").alias("other_product_id"), F.col("orders_product").alias("orders_other"))
+    all_orders = held.select(F.count_distinct("order_id")).first()[0]
+    lift = F.col("orders_both") * F.lit(float(all_orders)) / (F.col("orders_product") * F.col("orders_other"))
+    return both.join(orders, "product_id").join(others, "other_product_id").select(
+        "product_id", "other_product_id", "orders_both", "orders_product", "orders_other", lift.alias("lift"))
+
+
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per ordering customer: orders, items, item value, first and last order time."""
     src = _src(spark, source_dir)
@@ -427,3 +447,12 @@ SELECT CAST(count(*) AS BIGINT) AS fact_rows,
   CAST(coalesce((SELECT sum(a) FROM (SELECT payment_id, max(payment_amount) AS a FROM g
                  WHERE payment_id IS NOT NULL GROUP BY 1)), 0) AS DECIMAL(29,4)) AS payment_once
 FROM g"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH h AS (
+  SELECT DISTINCT order_id, product_id FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS k FROM h GROUP BY ALL)
+SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_both, any_value(x.k) AS orders_product,
+  any_value(y.k) AS orders_other,
+  count(*) * (SELECT CAST(count(DISTINCT order_id) AS DOUBLE) FROM h) / (any_value(x.k) * any_value(y.k)) AS lift
+FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n x ON x.product_id = a.product_id JOIN n y ON y.product_id = b.product_id
+GROUP BY a.product_id, b.product_id"""
