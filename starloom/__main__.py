@@ -1,15 +1,15 @@
 """Command line: ``python -m starloom refresh SOURCE_DIR MART_ROOT`` rebuilds and
-publishes the mart; ``python -m starloom run JOB SOURCE_DIR OUT_DIR`` writes one
+publishes the mart; ``update`` carries the published one on instead; ``python -m starloom run JOB SOURCE_DIR OUT_DIR`` writes one
 job's result as Parquet."""
 
 from __future__ import annotations
 
 import argparse
 
-from starloom.plans import history, loads, profiling, quality, reports
+from starloom.plans import history, loads, profiling, quality, refresh, reports
 from starloom.plans.quality import refresh_mart
 
-MODULES = (loads, history, quality, profiling, reports)
+MODULES = (loads, history, quality, refresh, profiling, reports)
 
 
 def find_job(name: str):
@@ -23,9 +23,11 @@ def find_job(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starloom")
     sub = parser.add_subparsers(dest="command", required=True)
-    r = sub.add_parser("refresh", help="rebuild the mart and publish it if every check passes")
-    r.add_argument("source_dir")
-    r.add_argument("mart_root")
+    for command, text in (("refresh", "rebuild the mart and publish it if every check passes"),
+                          ("update", "add what is new to the published mart, keeping its keys and history")):
+        r = sub.add_parser(command, help=text)
+        r.add_argument("source_dir")
+        r.add_argument("mart_root")
     j = sub.add_parser("run", help="run one job and write its result")
     j.add_argument("job")
     j.add_argument("source_dir")
@@ -35,8 +37,11 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName("starloom").getOrCreate()
-    if args.command == "refresh":
-        gate = refresh_mart(spark, args.source_dir, args.mart_root)
+    if args.command in ("refresh", "update"):
+        if args.command == "refresh":
+            gate = refresh_mart(spark, args.source_dir, args.mart_root)
+        else:
+            gate, _ = refresh.update_mart(spark, args.source_dir, args.mart_root)
         gate.show(truncate=False)
         if not gate.where("not passed").isEmpty():
             raise SystemExit("the mart failed its checks and was not published")

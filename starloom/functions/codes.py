@@ -15,21 +15,12 @@ from pyspark.sql import functions as F
 
 from starloom.spec import CodeLookup
 
-# A code list is a handful of rows per code set; it is broadcast only when its
-# row count is at or below this bound, and shuffled like any table above it.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def code_key(c: Column) -> Column:
     """Comparison form of a code: trailing blanks dropped, lower case."""
     return F.lower(F.rtrim(c))
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting that it is small enough."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def code_list(ref_codes: DataFrame, code_set: str, code_out: str, description_out: str | None,
               key_name: str) -> DataFrame:
     """One code set as a lookup table ``(key_name, code_out[, description_out])``."""
@@ -42,8 +33,8 @@ def code_list(ref_codes: DataFrame, code_set: str, code_out: str, description_ou
 def resolve_codes(df: DataFrame, ref_codes: DataFrame, lookups: Iterable[CodeLookup]) -> DataFrame:
     """Replace raw code columns by their code-list entry (NULL when none matches).
 
-    ``ref_codes`` should already be broadcast-checked; each lookup is then a
-    map-side hash join with no shuffle of ``df``."""
+    A code list below Spark's broadcast threshold makes each lookup a map-side
+    hash join with no shuffle of ``df``."""
     out = df
     for i, lk in enumerate(lookups):
         key = f"_code_key_{i}"

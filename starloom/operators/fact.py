@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom import shop
 from starloom.functions.calendar import date_key
-from starloom.functions.cleanse import conform
 from starloom.operators.keys import assign_keys, lookup_key
 from starloom.operators.workspace import Workspace
 from starloom.spec import Scd2Spec
@@ -28,12 +27,12 @@ def fact_grain(staging: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return staging.select(*dict.fromkeys(cols)).distinct()
 
 
-def numbered_grain(staging: DataFrame) -> DataFrame:
+def numbered_grain(staging: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """The fact's grain rows with ``fact_key`` 0.. in grain order.
 
     Rows are numbered before the lookups: every lookup is a left join to a table
     unique on its key, so it keeps the rows, and numbering reads the grain alone."""
-    return assign_keys(fact_grain(staging), "fact_key", list(shop.FACT_GRAIN), 0)
+    return assign_keys(fact_grain(staging), "fact_key", list(shop.FACT_GRAIN), 0, ws)
 
 
 def other_keys(rows: DataFrame, shipments: DataFrame, invoice_payments: DataFrame) -> DataFrame:
@@ -46,12 +45,15 @@ def other_keys(rows: DataFrame, shipments: DataFrame, invoice_payments: DataFram
 
 
 def build_fact(staging: DataFrame, customers: DataFrame, products: DataFrame, shipments: DataFrame,
-               invoice_payments: DataFrame) -> DataFrame:
+               invoice_payments: DataFrame, ws: Workspace | None = None, keep_grain: bool = False) -> DataFrame:
     """The order fact: dimension keys by natural key (current versions for the
-    history-keeping dimensions) and date key of the order date."""
-    keyed = lookup_key(numbered_grain(staging), customers.where("is_current"), {"customer_id": "customer_id"}, "customer_key")
+    history-keeping dimensions) and date key of the order date. ``keep_grain`` adds
+    the grain columns that the fact itself leaves to its dimensions."""
+    keyed = lookup_key(numbered_grain(staging, ws), customers.where("is_current"), {"customer_id": "customer_id"}, "customer_key")
     keyed = lookup_key(keyed, products.where("is_current"), {"product_id": "product_id"}, "product_key")
-    return conform(other_keys(keyed, shipments, invoice_payments), shop.FACT_ORDERS)
+    keyed = other_keys(keyed, shipments, invoice_payments)
+    grain = [c for c in shop.FACT_GRAIN if keep_grain and c not in shop.FACT_ORDERS.names]
+    return keyed.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in shop.FACT_ORDERS.columns], *grain)
 
 
 def build_fact_as_of(staging: DataFrame, customers: DataFrame, products: DataFrame, shipments: DataFrame,

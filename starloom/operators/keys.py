@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from starloom.operators.workspace import Workspace
 
 
-def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column], start: int = 1) -> DataFrame:
+def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column], start: int = 1,
+                ws: Workspace | None = None) -> DataFrame:
     """Add ``key`` = ``start`` + rank of the row in ``order_by`` order (0-based).
 
     Ties on the full order get distinct keys in an arbitrary order, so give a total
     order when keys must be reproducible. The offset table that is broadcast has one
     row per shuffle partition."""
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = Workspace.fresh(df.sparkSession, "keys").stash(
-        df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranged")
+    ws = ws if ws is not None and ws.root else Workspace.fresh(df.sparkSession, "keys")
+    ranged = ws.stash(
+        df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), f"{key}-ranges")
     below = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(below), F.lit(0)).alias("_offset"))
     rank = F.row_number().over(Window.partitionBy("_range").orderBy(*order))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.cleanse import conform, fill_na, ntz
-from starloom.functions.codes import checked_broadcast, resolve_codes
+from starloom.functions.codes import resolve_codes
 from starloom.functions.compare import any_differs, loose_differs
 from starloom.operators.keys import assign_keys, next_key
 from starloom.operators.workspace import Workspace
@@ -93,17 +93,6 @@ def _version_actions(dim: DataFrame, batches: DataFrame, spec: Scd2Spec, stamp:
     return seq.withColumn("_action", action)
 
 
-def with_batch_lead(df: DataFrame, stamp: str, bk: str) -> DataFrame:
-    """Add ``_lead``, a number that never decreases in (stamp, business key)
-    order: batch index * 2^64 + key, as a double. Numbering on it cuts one
-    batch's new versions into several value ranges instead of one per batch.
-    The batch index comes from the distinct stamps, one row per batch."""
-    stamps = df.select(stamp).distinct()
-    ranked = stamps.select(stamp, F.dense_rank().over(Window.orderBy(stamp)).alias("_batch"))
-    lead = F.col("_batch").cast("double") * F.lit(2.0 ** 64) + F.col(bk).cast("double")
-    return df.join(checked_broadcast(ranked), stamp).withColumn("_lead", lead).drop("_batch")
-
-
 def scd2_apply(dim: DataFrame, batches: DataFrame, spec: Scd2Spec, ws: Workspace | None = None,
                stamp: str = STAMP) -> tuple[DataFrame, DataFrame]:
     """Apply every prepared batch to a Type 2 dimension, in stamp order.
@@ -123,8 +112,7 @@ def scd2_apply(dim: DataFrame, batches: DataFrame, spec: Scd2Spec, ws: Workspace
     versions = kept.withColumns({end: F.coalesce(nxt, ntz(spec.open_end)), flag: nxt.isNull()})
     versions = ws.stash(versions, f"{spec.table.name}-versions")
     old = versions.where(F.col("_stamp").isNull())
-    new = assign_keys(with_batch_lead(versions.where(F.col("_stamp").isNotNull()), "_stamp", bk),
-                      key, ["_lead", "_stamp", bk], start).drop("_lead")
+    new = assign_keys(versions.where(F.col("_stamp").isNotNull()), key, ["_stamp", bk], start, ws)
     touched = versions.select(bk).distinct()
     untouched_current = dim.where(F.col(flag)).join(touched, bk, "left_anti")
     closed = dim.where(~F.col(flag))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starloom import shop
 from starloom.functions.cleanse import NOT_AVAILABLE, ntz
-from starloom.functions.codes import checked_broadcast, resolve_codes
+from starloom.functions.codes import resolve_codes
 from starloom.operators.workspace import Workspace
 from starloom.spec import CodeLookup
 
@@ -116,7 +116,7 @@ def item_side(items: DataFrame, links: DataFrame, shipments: DataFrame, products
 def denormalize(src: dict[str, DataFrame], dedupe: bool = True) -> DataFrame:
     """The 56-column staging rows from the ten staging sources (by table name)."""
     s = dedupe_sources(src) if dedupe else dict(src)
-    ref = checked_broadcast(s["ref_codes"])
+    ref = s["ref_codes"]
     # Joined from files, the customer with the most orders can be split over several tasks.
     cust = Workspace.fresh(ref.sparkSession, "staging").stash(
         customer_methods(s["customers"], s["customer_payment_methods"], ref), "customers")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import new_run_dir
-from starloom.sources.sinks import materialize, truncate
+from starloom.sources.sinks import delete_folder, materialize, truncate
 
 
 class Workspace:
@@ -19,12 +19,15 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
+        self._made = False
         self._n = 0
         self.paths: dict[str, str] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Workspace":
-        return cls(spark, new_run_dir(spark, label))
+        ws = cls(spark, new_run_dir(spark, label))
+        ws._made = True
+        return ws
 
     @classmethod
     def lazy(cls, spark: SparkSession) -> "Workspace":
@@ -45,6 +48,11 @@ class Workspace:
         self.paths[name] = path
         return materialize(df, path, partition_by)
 
+    def drop(self) -> None:
+        """Remove the tables of a workspace made by ``fresh``, once nothing reads them."""
+        if self._made:
+            delete_folder(self.spark, self.root)
+
     def truncate(self, name: str, schema) -> None:
         """Empty a stashed table (a consumed change batch), keeping its schema."""
         if self.root is not None and name in self.paths:

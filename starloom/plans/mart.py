@@ -8,81 +8,116 @@ instead of re-running long plans.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom import shop
 from starloom.functions.calendar import calendar_over
-from starloom.functions.codes import checked_broadcast
-from starloom.operators.dimensions import initial_history, load_dimension
+from starloom.functions.cleanse import ntz
+from starloom.operators.dimensions import initial_history, load_dimension, plain_rows, upsert_dimension
 from starloom.operators.fact import build_fact
 from starloom.operators.scd import prepare_batches, scd2_apply
 from starloom.operators.staging import denormalize
 from starloom.operators.workspace import Workspace
 from starloom.sources import read_sources
+from starloom.spec import DimSpec, Scd2Spec
+
+
+# Per change feed, the stamp of the last batch merged into the mart.
+APPLIED = "applied_batches"
+APPLIED_SCHEMA = "feed string, applied_until timestamp_ntz"
 
 
 class MartBuilder:
-    """Lazily computed, written-once mart tables for one source folder."""
+    """Lazily computed, written-once mart tables for one source folder.
+
+    Work tables go to ``ws``, finished mart tables to ``out`` (the same place unless
+    given). With ``base``, the tables of an earlier mart, its keys and history are
+    carried on: what is new is added, and only later change batches are merged."""
 
     def __init__(self, spark: SparkSession, source_dir: str, ws: Workspace | None = None,
-                 sources: dict[str, DataFrame] | None = None):
+                 sources: Mapping[str, DataFrame] | None = None, out: Workspace | None = None,
+                 base: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.ws = ws or Workspace.fresh(spark, "mart")
+        self.out = out or self.ws
+        self.base = base
         self._sources = sources
 
     @cached_property
-    def sources(self) -> dict[str, DataFrame]:
+    def sources(self) -> Mapping[str, DataFrame]:
         if self._sources is not None:
             return self._sources
         return read_sources(self.spark, self.source_dir, shop.ALL_SOURCES)
 
     @cached_property
     def ref_codes(self) -> DataFrame:
-        return checked_broadcast(self.sources["ref_codes"].distinct())
+        return self.sources["ref_codes"].distinct()
 
     @cached_property
     def staging(self) -> DataFrame:
         src = {t.name: self.sources[t.name] for t in shop.STAGING_SOURCES}
         return self.ws.stash(denormalize(src), "staging")
 
+    def _members(self, spec: Scd2Spec) -> DataFrame:
+        existing = None if self.base is None else self.base[spec.table.name]
+        return self.ws.stash(initial_history(self.staging, spec, self.ws, existing), f"{spec.table.name}_initial")
+
+    def _plain(self, spec: DimSpec, fills: dict[str, object] | None = None) -> DataFrame:
+        name = spec.table.name
+        if self.base is None:
+            rows = load_dimension(self.staging, spec, fills, self.ws)
+        else:
+            rows = upsert_dimension(self.base[name], plain_rows(self.staging, spec, fills), spec, self.ws)
+        return self.out.stash(rows, name)
+
+    def _applied_until(self, feed: str):
+        found = self.base[APPLIED].where(F.col("feed") == feed).agg(F.max("applied_until")).first() if self.base else None
+        return found[0] if found else None
+
+    def changes(self, feed: str) -> DataFrame:
+        """The change rows of a feed whose batches the mart does not hold yet."""
+        rows, until = self.sources[feed], self._applied_until(feed)
+        return rows if until is None else rows.where(F.col("extracted_at") > ntz(until))
+
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self.ws.stash(initial_history(self.staging, shop.CUSTOMER_HISTORY, self.ws), "dim_customers_initial")
+        return self._members(shop.CUSTOMER_HISTORY)
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return self.ws.stash(initial_history(self.staging, shop.PRODUCT_HISTORY, self.ws), "dim_products_initial")
+        return self._members(shop.PRODUCT_HISTORY)
 
     @cached_property
     def dim_shipments(self) -> DataFrame:
-        return self.ws.stash(load_dimension(self.staging, shop.SHIPMENT_DIM, ws=self.ws), "dim_shipments")
+        return self._plain(shop.SHIPMENT_DIM)
 
     @cached_property
     def dim_invoice_payments(self) -> DataFrame:
-        dim = load_dimension(self.staging, shop.INVOICE_PAYMENT_DIM, {"payment_id": 0}, self.ws)
-        return self.ws.stash(dim, "dim_invoice_payments")
+        return self._plain(shop.INVOICE_PAYMENT_DIM, {"payment_id": 0})
 
     @cached_property
     def dim_date(self) -> DataFrame:
         cal = calendar_over(self.spark, self.sources["shop_orders"], "date_order_placed")
-        return self.ws.stash(cal, "dim_date")
+        return self.out.stash(cal, "dim_date")
 
     @cached_property
     def customer_batches(self) -> DataFrame:
-        return self.ws.stash(prepare_batches(self.sources["customer_updates"], shop.CUSTOMER_HISTORY,
+        return self.ws.stash(prepare_batches(self.changes("customer_updates"), shop.CUSTOMER_HISTORY,
                                              self.ref_codes), "customer_batches")
 
     @cached_property
     def product_batches(self) -> DataFrame:
-        return self.ws.stash(prepare_batches(self.sources["product_updates"], shop.PRODUCT_HISTORY,
+        return self.ws.stash(prepare_batches(self.changes("product_updates"), shop.PRODUCT_HISTORY,
                                              self.ref_codes), "product_batches")
 
     def _merge(self, dim: DataFrame, batches: DataFrame, spec, label: str) -> tuple[DataFrame, DataFrame]:
         hist, actions = scd2_apply(dim, batches, spec, self.ws)
-        hist = self.ws.stash(hist, f"dim_{label}s")
+        hist = self.out.stash(hist, f"dim_{label}s")
         actions = self.ws.stash(actions, f"{label}_actions")
         # the applied change batch is consumed: empty its staging table
         self.ws.truncate(f"{label}_batches", batches.schema)
@@ -107,14 +142,14 @@ class MartBuilder:
     @cached_property
     def fact_orders(self) -> DataFrame:
         fact = build_fact(self.staging, self.dim_customers, self.dim_products, self.dim_shipments,
-                          self.dim_invoice_payments)
-        return self.ws.stash(fact, "fact_orders_initial")
+                          self.dim_invoice_payments, self.ws)
+        return self.out.stash(fact, "fact_orders")
 
     @cached_property
     def fact_after_merges(self) -> DataFrame:
         fact = build_fact(self.staging, self.customer_history, self.product_history, self.dim_shipments,
-                          self.dim_invoice_payments)
-        return self.ws.stash(fact, "fact_orders")
+                          self.dim_invoice_payments, self.ws)
+        return self.out.stash(fact, "fact_orders")
 
     def initial_mart(self) -> dict[str, DataFrame]:
         """The mart from first loads only (no change batches applied)."""
@@ -127,3 +162,20 @@ class MartBuilder:
         return {"dim_customers": self.customer_history, "dim_products": self.product_history,
                 "dim_date": self.dim_date, "dim_shipments": self.dim_shipments,
                 "dim_invoice_payments": self.dim_invoice_payments, "fact_orders": self.fact_after_merges}
+
+    def applied_batches(self) -> DataFrame:
+        """Per change feed, the last batch stamp in the mart once every change is merged."""
+        marks = None if self.base is None else self.base[APPLIED]
+        for t in shop.CHANGE_FEEDS:
+            mark = self.sources[t.name].select(F.lit(t.name).alias("feed"), F.col("extracted_at").alias("applied_until"))
+            marks = mark if marks is None else marks.unionByName(mark)
+        return marks.groupBy("feed").agg(F.max("applied_until").alias("applied_until"))
+
+    def finished(self, mart: Mapping[str, DataFrame], merged: bool) -> dict[str, DataFrame]:
+        """The tables of a mart, all of them written to ``out`` under their own names.
+
+        ``merged`` says whether the change batches are in it; the mart keeps a note of
+        the last one, so that a later refresh goes on from there."""
+        applied = self.applied_batches() if merged else self.spark.createDataFrame([], APPLIED_SCHEMA)
+        self.out.stash(applied, APPLIED)
+        return {name: df if name in self.out.paths else self.out.stash(df, name) for name, df in mart.items()}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom import shop
 from starloom.functions.calendar import is_weekend
-from starloom.functions.codes import checked_broadcast, resolve_codes
+from starloom.functions.codes import resolve_codes
 from starloom.operators.fact import fact_grain
 from starloom.plans.loads import SOURCE_CTES, STAGING_CTE, _with
 from starloom.operators.workspace import Workspace
@@ -64,7 +64,7 @@ def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item value and quantity by order month, product type and customer country."""
     src = _src(spark, source_dir)
-    ref = checked_broadcast(src["ref_codes"].distinct())
+    ref = src["ref_codes"].distinct()
     items = distinct_items(src).select("order_item_id", "order_id", "product_id", "order_item_quantity",
                                        "order_item_price")
     orders = dated_orders(src).select("order_id", "customer_id", "date_order_placed")
@@ -189,7 +189,7 @@ def fulfilment_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and item value per resolved order status (NULL included)."""
     src = _src(spark, source_dir)
-    ref = checked_broadcast(src["ref_codes"].distinct())
+    ref = src["ref_codes"].distinct()
     orders = resolve_codes(src["shop_orders"].distinct().select("order_id", "order_status_code"), ref,
                            [CodeLookup("order_status_code", shop.ORDER_STATUS, "order_status_code",
                                        "order_status_description")])
@@ -233,7 +233,7 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored methods and customers per resolved payment method (NULL included)."""
     src = _src(spark, source_dir)
-    ref = checked_broadcast(src["ref_codes"].distinct())
+    ref = src["ref_codes"].distinct()
     methods = resolve_codes(src["customer_payment_methods"].distinct(), ref,
                             [CodeLookup("payment_method_code", shop.PAYMENT_METHOD, "payment_method_code",
                                         "payment_method_description")])

@@ -45,6 +45,17 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, hpath, _ = _fs(spark, path)
     out = fs.create(hpath, True)
@@ -103,6 +114,12 @@ def is_published(spark: SparkSession, root: str, mark: str) -> bool:
     return any(name.partition("_")[2] == mark for name in _pointers(spark, root))
 
 
+def latest_mark(spark: SparkSession, root: str) -> str | None:
+    """The mark of the snapshot readers see, or None before the first publish."""
+    found = _pointers(spark, root)
+    return found[-1].partition("_")[2] if found else None
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The published snapshot folder, or None before the first publish."""
     found = _pointers(spark, root)

@@ -8,7 +8,7 @@ of surfacing as NULLs or a cast error deep inside a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +44,28 @@ def read_table(spark: SparkSession, folder: str, table: Table, check: bool = Tru
     return spark.read.schema(table.schema).parquet(path)
 
 
+class Sources(Mapping[str, DataFrame]):
+    """Several sources by name, each opened and checked when it is first asked for,
+    so a job depends only on the sources it reads."""
+
+    def __init__(self, spark: SparkSession, folder: str, tables: Iterable[Table], check: bool = True):
+        self._open = lambda table: read_table(spark, folder, table, check)
+        self._tables = {t.name: t for t in tables}
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = self._open(self._tables[name])
+        return self._read[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+
 def read_sources(spark: SparkSession, folder: str, tables: Iterable[Table],
-                 check: bool = True) -> dict[str, DataFrame]:
-    """Scan several sources; returns ``{name: DataFrame}``."""
-    return {t.name: read_table(spark, folder, t, check) for t in tables}
+                 check: bool = True) -> Sources:
+    """Scan several sources; returns them by name."""
+    return Sources(spark, folder, tables, check)
