@@ -56,7 +56,8 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file of one line."""
     fs, hpath, _ = _fs(spark, path)
     out = fs.create(hpath, True)
     try:
@@ -101,7 +102,7 @@ def publish_snapshot(spark: SparkSession, root: str, snapshot: str, mark: str =
     with ``is_published``."""
     folder = f"{root.rstrip('/')}/{POINTERS}"
     tmp_path = f"{folder}/.new-{uuid.uuid4().hex}"
-    _write_text(spark, tmp_path, snapshot)
+    write_text(spark, tmp_path, snapshot)
     found = _pointers(spark, root)
     number = int(found[-1].split("_")[0]) + 1 if found else 1
     fs, final, jvm = _fs(spark, f"{folder}/{number:012d}_{mark}")

@@ -1,6 +1,7 @@
 """A micro-batch can be run again after a stop at any point."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import shop
 from starloom.functions.cleanse import conform
@@ -40,3 +41,22 @@ def test_replays_and_new_checkpoints_keep_the_history(spark, sf_small, monkeypat
     assert len(both) > len(once)
     sink.apply(first, 1, "b")
     assert rows() == both
+
+
+def test_a_micro_batch_rewrites_only_the_buckets_of_its_keys(spark, sf_small):
+    mart = MartBuilder(spark, sf_small)
+    sink = scd2_stream.Scd2StreamSink(spark, new_run_dir(spark, "buckets"), shop.PRODUCT_HISTORY, shop.PRODUCT_UPDATES,
+                                      mart.sources["ref_codes"], buckets=8)
+    sink.initialise(mart.dim_products)
+    before = sink.current()
+    old_files, old_keys = set(before.inputFiles()), {r[0] for r in before.select("product_key").collect()}
+    product = before.agg({"product_id": "min"}).first()[0]
+    change = mart.sources["product_updates"].limit(1).withColumns({"product_id": F.lit(product), "product_name": F.lit("renamed")})
+    sink.apply(change, 0, "a")
+    after = sink.current()
+    folders = {f.rsplit("/", 1)[0] for f in old_files - set(after.inputFiles())}
+    assert len(folders) == 1 and len({f.rsplit("/", 1)[0] for f in old_files}) > 1
+    new = [r for r in after.collect() if r.product_key not in old_keys]
+    assert after.count() == before.count() + 1
+    assert [(r.product_id, r.product_name, r.is_current) for r in new] == [(product, "renamed", True)]
+    assert new[0].product_key > max(old_keys)
