@@ -308,8 +308,9 @@ def approx_top_products(spark: SparkSession, source_dir: str, share: float = TOP
     product and partition; products under ``share`` of all items are dropped."""
     src = _src(spark, source_dir)
     items = src["order_items"].where(F.col("product_id").isNotNull()).select("order_item_id", "product_id").distinct()
-    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("items_estimate"))
-    total = items.agg(F.count(F.lit(1))).first()[0] or 0
+    counts = Workspace.fresh(spark, "top-products").stash(
+        items.groupBy("product_id").agg(F.count(F.lit(1)).alias("items_estimate")), "counts")
+    total = counts.agg(F.sum("items_estimate")).first()[0] or 0
     return counts.where(F.col("items_estimate") >= F.lit(share * total)).select(
         "product_id", F.col("items_estimate").cast("long"))
 
