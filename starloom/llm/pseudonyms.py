@@ -147,15 +147,20 @@ class Pseudonymizer:
         return ".".join(map(str, value.to_bytes(4, "big")))
 
     def phone(self, text: str) -> str | None:
-        """The country code stays; North American numbers stay valid ones."""
+        """The country code stays. North American numbers stay valid ones, and those outside the
+        number plan stay outside; without "+", "(" or a mark before the last four digits, the
+        latter are no phone numbers."""
         digits = re.sub(r"\D", "", text)
         american = len(digits) == 10 and text[0] != "+" or len(digits) == 11 and text.startswith("+1")
         keep = len(digits) - 10 if american else 2 if text[0] == "+" else 0
 
-        def valid(d: str) -> bool:
+        def in_plan(d: str) -> bool:
             return not american or d[0] in "23456789" and d[3] in "23456789"
 
-        return _fill(text, digits[:keep] + self._characters("phone", digits[keep:], valid)) if valid(digits[keep:]) else None
+        planned = in_plan(digits[keep:])
+        if not planned and text[0] not in "+(" and text[-5].isdigit():
+            return None
+        return _fill(text, digits[:keep] + self._characters("phone", digits[keep:], lambda d: in_plan(d) == planned))
 
     def date(self, text: str) -> str | None:
         """Year first, or day and month in the order that makes a date (day first if both do)."""
@@ -207,7 +212,7 @@ def pseudonymized(text: Column, key: bytes) -> Column:
     """Column of structs: the text with pseudonyms, and n_replaced.
 
     NULL stays NULL and empty stays empty; values that fail their checks (card and
-    IBAN digits, calendar dates, number plans) are not personal values and stay."""
+    IBAN digits, calendar dates) are not personal values and stay."""
     worker = Pseudonymizer(key)
 
     @F.pandas_udf("text string, n_replaced long")

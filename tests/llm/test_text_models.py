@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -40,6 +41,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.Pseudonymizer(KEY).replace(new)[1] == 8
 
 
+def test_phones_outside_the_number_plan_are_replaced():
+    # Phone numbers made up for the test.
+    replace = pseudonyms.Pseudonymizer(KEY).replace
+    phones = ["+1 (132) 555-1352", "(017) 555-7713", "415-155-3221", "132.555.1353", "+1 1325551354", "(415) 555-3221"]
+    new = [replace(f"call {p} now") for p in phones]
+    assert all(n == 1 and p not in text for p, (text, n) in zip(phones, new))
+    assert len({re.sub(r"\D", "", text)[-10:] for text, _ in new}) == len(phones)
+    assert all(replace(text)[1] == 1 for text, _ in new)
+    assert replace("rows 132 5551352") == ("rows 132 5551352", 0)
+
+
 @pytest.mark.parametrize("size", [2, 3, 26, 1000])
 def test_permutation_moves_every_number(size):
     step = pseudonyms.Permutation(KEY, "test", size)
