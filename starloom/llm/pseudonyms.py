@@ -9,7 +9,7 @@ values never share one; without the key, the way back is closed.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
 
@@ -31,6 +31,12 @@ NUMBERS = {
     "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]?\d{4}|\+\d(?:[ .\-]?\d){7,14})(?![\w@])",
     "card": r"(?<![\w.\-])\d(?:[ \-]?\d){12,18}(?![\w\-@])",
 }
+# What a match may be cut to where a number or word after the value joined it. Cards are
+# written in groups of four digits or more, the last one aside.
+_CUT = {
+    "iban": re.compile(NUMBERS["iban"], re.ASCII),
+    "card": re.compile(r"(?=(?:[ \-]?\d){13})(?:\d{4,}[ \-])*\d+", re.ASCII),
+}
 _NUMBER = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in NUMBERS.items()), re.ASCII)
 _DIGITS = re.compile(r"[0-9]+")
 
@@ -75,6 +81,15 @@ def iban_check(code: str) -> str:
     return f"{98 - number % 97:02d}"
 
 
+def _readings(kind: str, text: str) -> Iterator[str]:
+    """A match, then what is left of it up to each earlier blank or hyphen, longest first."""
+    yield text
+    if kind in _CUT:
+        for gap in reversed([m.start() for m in re.finditer(r"[ \-]", text)]):
+            if _CUT[kind].fullmatch(text, 0, gap):
+                yield text[:gap]
+
+
 def _fill(shape: str, characters: str) -> str:
     """``shape`` with its letters and digits replaced in turn."""
     new = iter(characters)
@@ -200,10 +215,14 @@ class Pseudonymizer:
                 start -= 1
             found = _NUMBER.match(text, start) or start >= done + 2 and _NUMBER.match(text, start - 2)
             if found:
-                new = getattr(self, next(k for k in NUMBERS if found[k] is not None))(found[0])
-                if new is not None:
-                    parts += text[done:found.start()], new
-                    n, done, end = n + 1, found.end(), found.end()
+                kind = next(k for k in NUMBERS if found[k] is not None)
+                for value in _readings(kind, found[0]):
+                    new = getattr(self, kind)(value)
+                    if new is not None:
+                        parts += text[done:found.start()], new
+                        n, done = n + 1, found.start() + len(value)
+                        end = done
+                        break
             run = _DIGITS.search(text, end)
         return "".join([*parts, text[done:]]), n
 

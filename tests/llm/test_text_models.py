@@ -52,6 +52,17 @@ def test_phones_outside_the_number_plan_are_replaced():
     assert replace("rows 132 5551352") == ("rows 132 5551352", 0)
 
 
+@pytest.mark.parametrize("value, after", [
+    # Card and account numbers made up for the test.
+    ("4111 1111 1111 1111", " 12/27"), ("4111111111111111", " 123"), ("4111-1111-1111-1111", "-12 345"), ("3782 822463 10005", " 12/27"),
+    ("AT61 1904 3002 3457 3201", " BIC"), ("AT611904300234573201", " BANK CODE BIC"), ("GB82 WEST 1234 5698 7654 32", " BIC")])
+def test_values_are_found_before_short_numbers_and_words(value, after):
+    replace = pseudonyms.Pseudonymizer(KEY).replace
+    alone, _ = replace(value)
+    assert alone != value
+    assert replace(f"paid 12 {value}{after}") == (f"paid 12 {alone}{after}", 1)
+
+
 @pytest.mark.parametrize("size", [2, 3, 26, 1000])
 def test_permutation_moves_every_number(size):
     step = pseudonyms.Permutation(KEY, "test", size)
