@@ -21,8 +21,9 @@ ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 # What may be a personal value, by kind. No match starts inside a longer word or
-# number, and repeats are possessive, so long runs of characters are read once.
-EMAIL = re.compile(r"(?<![\w.%+\-])[A-Za-z0-9_.%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+")
+# number, and repeats are possessive, so long runs of characters are read once. Letters
+# beyond ASCII end a word: Chinese and Japanese text has no blank before a value.
+EMAIL = re.compile(r"(?<![\w.%+\-])[A-Za-z0-9_.%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+", re.ASCII)
 NUMBERS = {
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w@])",
     "date": r"(?<![\w.\-/])(?:\d{4}-\d{2}-\d{2}|\d{2}(?P<sep>[./])\d{2}(?P=sep)\d{4})(?![\w\-/@]|\.\d)",

@@ -63,6 +63,12 @@ def test_values_are_found_before_short_numbers_and_words(value, after):
     assert replace(f"paid 12 {value}{after}") == (f"paid 12 {alone}{after}", 1)
 
 
+def test_addresses_are_found_right_after_chinese_text():
+    # An address made up for the test.
+    replace = pseudonyms.Pseudonymizer(KEY).replace
+    assert replace("联系john@example.com") == ("联系" + replace("john@example.com")[0], 1)
+
+
 @pytest.mark.parametrize("size", [2, 3, 26, 1000])
 def test_permutation_moves_every_number(size):
     step = pseudonyms.Permutation(KEY, "test", size)
