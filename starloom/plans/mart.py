@@ -12,23 +12,27 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom import shop
 from starloom.functions.calendar import calendar_over
-from starloom.functions.cleanse import ntz
+from starloom.functions.cleanse import conform
 from starloom.operators.dimensions import initial_history, load_dimension, plain_rows, upsert_dimension
 from starloom.operators.fact import build_fact
+from starloom.operators.keys import next_key
 from starloom.operators.scd import prepare_batches, scd2_apply
 from starloom.operators.staging import denormalize
 from starloom.operators.workspace import Workspace
 from starloom.sources import read_sources
 from starloom.spec import DimSpec, Scd2Spec
+from starloom.streaming.scd2_stream import keep_keys
 
 
-# Per change feed, the stamp of the last batch merged into the mart.
-APPLIED = "applied_batches"
-APPLIED_SCHEMA = "feed string, applied_until timestamp_ntz"
+# The dimensions with history and their change feeds. For each, a mart also keeps what a
+# later refresh needs to place late change rows: the members as first loaded, the change
+# rows merged so far, and the versions that readers do not see as they break a rule.
+HISTORIES = {"dim_customers": (shop.CUSTOMER_HISTORY, shop.CUSTOMER_UPDATES),
+             "dim_products": (shop.PRODUCT_HISTORY, shop.PRODUCT_UPDATES)}
+FIRST, APPLIED, ASIDE = "first_{}", "applied_{}", "aside_{}"
 
 
 class MartBuilder:
@@ -36,7 +40,8 @@ class MartBuilder:
 
     Work tables go to ``ws``, finished mart tables to ``out`` (the same place unless
     given). With ``base``, the tables of an earlier mart, its keys and history are
-    carried on: what is new is added, and only later change batches are merged."""
+    carried on: new members are added, and change rows that it does not hold yet are merged
+    in stamp order, late ones included."""
 
     def __init__(self, spark: SparkSession, source_dir: str, ws: Workspace | None = None,
                  sources: Mapping[str, DataFrame] | None = None, out: Workspace | None = None,
@@ -75,14 +80,38 @@ class MartBuilder:
             rows = upsert_dimension(self.base[name], plain_rows(self.staging, spec, fills), spec, self.ws)
         return self.out.stash(rows, name)
 
-    def _applied_until(self, feed: str):
-        found = self.base[APPLIED].where(F.col("feed") == feed).agg(F.max("applied_until")).first() if self.base else None
-        return found[0] if found else None
+    def _first_versions(self, name: str) -> DataFrame:
+        """The members of a dimension with history as they were first loaded."""
+        members, bk = getattr(self, name), HISTORIES[name][0].business_key
+        if self.base is None:
+            return members
+        added = members.join(self.base[name], bk, "left_anti")
+        return self.base[FIRST.format(name)].join(added, bk, "left_anti").unionByName(added)
+
+    def _applied(self, name: str, merged: bool) -> DataFrame:
+        """The change rows in a dimension's history, with those of the sources if ``merged``."""
+        feed = HISTORIES[name][1]
+        rows = (self.spark.createDataFrame([], feed.schema) if self.base is None else self.base[APPLIED.format(name)])
+        return rows.unionByName(self.sources[feed.name].select(*feed.names)).distinct() if merged else rows
 
-    def changes(self, feed: str) -> DataFrame:
-        """The change rows of a feed whose batches the mart does not hold yet."""
-        rows, until = self.sources[feed], self._applied_until(feed)
-        return rows if until is None else rows.where(F.col("extracted_at") > ntz(until))
+    @cached_property
+    def _touched(self) -> dict[str, DataFrame]:
+        """Per dimension with history, the business keys that are new or have new change rows."""
+        out = {}
+        for name, (spec, feed) in HISTORIES.items():
+            bk = spec.business_key
+            rows = self.sources[feed.name].select(*feed.names).subtract(self.base[APPLIED.format(name)])
+            added = getattr(self, name).join(self.base[name], bk, "left_anti")
+            out[name] = self.ws.stash(rows.select(bk).unionByName(added.select(bk)).distinct(), f"{name}_touched")
+        return out
+
+    def _batches(self, name: str, label: str) -> DataFrame:
+        """The prepared change rows to merge: all, or with ``base`` those of touched keys."""
+        spec, feed = HISTORIES[name]
+        rows = self.sources[feed.name]
+        if self.base is not None:
+            rows = self._applied(name, merged=True).join(self._touched[name], spec.business_key, "left_semi")
+        return self.ws.stash(prepare_batches(rows, spec, self.ref_codes), label)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -107,16 +136,23 @@ class MartBuilder:
 
     @cached_property
     def customer_batches(self) -> DataFrame:
-        return self.ws.stash(prepare_batches(self.changes("customer_updates"), shop.CUSTOMER_HISTORY,
-                                             self.ref_codes), "customer_batches")
+        return self._batches("dim_customers", "customer_batches")
 
     @cached_property
     def product_batches(self) -> DataFrame:
-        return self.ws.stash(prepare_batches(self.changes("product_updates"), shop.PRODUCT_HISTORY,
-                                             self.ref_codes), "product_batches")
+        return self._batches("dim_products", "product_batches")
 
     def _merge(self, dim: DataFrame, batches: DataFrame, spec, label: str) -> tuple[DataFrame, DataFrame]:
-        hist, actions = scd2_apply(dim, batches, spec, self.ws)
+        if self.base is None:
+            hist, actions = scd2_apply(dim, batches, spec, self.ws)
+        else:
+            name, bk = spec.table.name, spec.business_key
+            touched = self._touched[name]
+            first = self._first_versions(name).join(touched, bk, "left_semi")
+            hist, actions = scd2_apply(first, batches, spec, self.ws)
+            hist = keep_keys(self.ws.stash(hist, f"{name}_recomputed"), dim.join(touched, bk, "left_semi"), spec,
+                             next_key(dim, spec.surrogate_key))
+            hist = conform(dim.join(touched, bk, "left_anti"), spec.table).unionByName(hist)
         hist = self.out.stash(hist, f"dim_{label}s")
         actions = self.ws.stash(actions, f"{label}_actions")
         # the applied change batch is consumed: empty its staging table
@@ -163,19 +199,23 @@ class MartBuilder:
                 "dim_date": self.dim_date, "dim_shipments": self.dim_shipments,
                 "dim_invoice_payments": self.dim_invoice_payments, "fact_orders": self.fact_after_merges}
 
-    def applied_batches(self) -> DataFrame:
-        """Per change feed, the last batch stamp in the mart once every change is merged."""
-        marks = None if self.base is None else self.base[APPLIED]
-        for t in shop.CHANGE_FEEDS:
-            mark = self.sources[t.name].select(F.lit(t.name).alias("feed"), F.col("extracted_at").alias("applied_until"))
-            marks = mark if marks is None else marks.unionByName(mark)
-        return marks.groupBy("feed").agg(F.max("applied_until").alias("applied_until"))
+    def write_state(self, out: Workspace, merged: bool, aside: Mapping[str, DataFrame] | None = None) -> None:
+        """Write to ``out`` what a later refresh needs besides the mart's tables.
+
+        ``merged`` says whether the change rows of the sources are in the mart. ``aside``
+        holds the versions left out of it. Members of which every version is left out
+        count as missing, so that a later refresh loads them again."""
+        for name, (spec, _) in HISTORIES.items():
+            out.stash(self._first_versions(name), FIRST.format(name))
+            out.stash(self._applied(name, merged), APPLIED.format(name))
+            left_out = self.spark.createDataFrame([], spec.table.schema)
+            if aside is not None:
+                seen = self.spark.read.parquet(out.paths[name]).select(spec.business_key)
+                left_out = aside[name].select(*spec.table.names).join(seen, spec.business_key, "left_semi")
+            out.stash(conform(left_out, spec.table), ASIDE.format(name))
 
     def finished(self, mart: Mapping[str, DataFrame], merged: bool) -> dict[str, DataFrame]:
-        """The tables of a mart, all of them written to ``out`` under their own names.
-
-        ``merged`` says whether the change batches are in it; the mart keeps a note of
-        the last one, so that a later refresh goes on from there."""
-        applied = self.applied_batches() if merged else self.spark.createDataFrame([], APPLIED_SCHEMA)
-        self.out.stash(applied, APPLIED)
+        """The tables of a mart, all of them written to ``out`` under their own names, with
+        what a later refresh needs to go on from there (see ``write_state``)."""
+        self.write_state(self.out, merged)
         return {name: df if name in self.out.paths else self.out.stash(df, name) for name, df in mart.items()}
