@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (decontamination, line_dedup, mixing, near_duplicates, pseudonyms, quality_classifier, quality_rules,
-                          sharding, token_counts, toxicity)
+from starloom.llm import (decontamination, line_dedup, mixing, near_duplicates, periodic_runs, prefix_trie, pseudonyms,
+                          quality_classifier, quality_rules, sharding, token_counts, toxicity)
 from starloom.operators.workspace import Workspace
 
 TOXIC_FROM = 0.7
@@ -120,3 +120,30 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group: doc_id, fingerprint, component_id."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """What periodic runs each document has, with checksums of all of them and of the text left without repeats.
+
+    Columns: doc_id, n_runs; start, length, period and exponent_milli (length by period,
+    in thousandths) of the longest run; runs_sha256, collapsed_sha256."""
+    found = docs.select("doc_id", periodic_runs.collapse(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every prefix that conversations share or have, what it saves to keep it once, and who ends there.
+
+    Columns: conv_id (smallest member), depth, parent_conv_id, n_convs, n_children,
+    n_leaves, saved_tokens, ends_sha256 (of the ids of conversations that end there)."""
+    nodes, ended = prefix_trie.prefix_trie(turns, conversations)
+    nodes = nodes.join(prefix_trie.id_digests(ended), "node", "left")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
