@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (decontamination, line_dedup, mixing, near_duplicates, periodic_runs, prefix_trie, pseudonyms,
-                          quality_classifier, quality_rules, sharding, token_counts, toxicity)
+from starloom.llm import (class_model, decontamination, line_dedup, mixing, near_duplicates, periodic_runs, prefix_trie,
+                          pseudonyms, quality_classifier, quality_rules, sharding, token_counts, toxicity)
 from starloom.operators.workspace import Workspace
 
 TOXIC_FROM = 0.7
@@ -147,3 +147,14 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) ->
     nodes = nodes.join(prefix_trie.id_digests(ended), "node", "left")
     return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
                         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a class-based language model of nine tenths of them.
+
+    Columns: doc_id, held_out (not learned), n_tokens, n_known, train_tokens, base_score
+    (by single words), score (by the class model), both as log10 of a probability."""
+    docs = table(spark, folder, "documents")
+    held_out = _fold(10) == 0
+    return class_model.likelihoods(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
