@@ -32,7 +32,9 @@ from starloom.llm.text import quoted
 from starloom.operators.workspace import Workspace
 
 CLASSES = 64
-CODES = 1 << 20
+CODES = 1 << 19
+# Sums for so many codes and neighbours are worked out together.
+BLOCK = (1 << 13) * 2 * CLASSES
 # Bands of codes by rank of frequency, and the order in which they are exchanged.
 BANDS = (CLASSES, 1 << 10, 1 << 14)
 EXCHANGES = (1, 2, 1, 2, 3)
@@ -129,51 +131,47 @@ def _transitions(chunks: DataFrame, classes: np.ndarray) -> np.ndarray:
     return total.reshape(CLASSES, CLASSES)
 
 
-def _exchange(chunks: DataFrame, classes: np.ndarray, moving: np.ndarray) -> np.ndarray:
-    """``classes`` after the codes marked ``moving`` went where their neighbours are likeliest."""
+def _exchange(chunks: DataFrame, classes: np.ndarray, moving: np.ndarray, rare: bool) -> np.ndarray:
+    """``classes`` after the codes marked ``moving`` went where their neighbours are likeliest.
+
+    Of ``rare`` words, by far the most, only the words before them are asked."""
     seen = _transitions(chunks, classes) + 0.5
     after = np.log(seen / seen.sum(1, keepdims=True))
     before = np.log(seen / seen.sum(0, keepdims=True)).T
     likelihood = np.concatenate([before, after], axis=1)  # of a neighbour's side and class, for each class
-    held = chunks.sparkSession.sparkContext.broadcast((classes, moving))
+    held = chunks.sparkSession.sparkContext.broadcast((classes, moving, rare))
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, moving = held.value
+        classes, moving, rare = held.value
         for batch in batches:
             now, before = _learned_codes(batch)
-            sides = [now[moving[now]].astype(np.int64) * 2 * CLASSES + classes[before[moving[now]]],
-                     before[moving[before]].astype(np.int64) * 2 * CLASSES + CLASSES + classes[now[moving[before]]]]
+            sides = [now[moving[now]] * 2 * CLASSES + classes[before[moving[now]]]]
+            if not rare:
+                sides.append(before[moving[before]] * 2 * CLASSES + CLASSES + classes[now[moving[before]]])
             key, n = np.unique(np.concatenate(sides), return_counts=True)
-            yield pd.DataFrame({"code": key // (2 * CLASSES), "neighbour": key % (2 * CLASSES), "n": n})
+            yield pd.DataFrame({"block": key // BLOCK, "key": key, "n": n})
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A task holds one line of sums for each of its codes, of which there are CODES in all.
-        row = np.full(CODES, -1, np.int32)
-        sums = np.zeros((0, CLASSES), np.float64)
-        for batch in batches:
-            code = batch["code"].to_numpy()
-            new = np.unique(code[row[code] < 0])
-            row[new] = len(sums) + np.arange(len(new))
-            sums = np.concatenate([sums, np.zeros((len(new), CLASSES))])
-            np.add.at(sums, row[code], likelihood.T[batch["neighbour"].to_numpy()] * batch["n"].to_numpy()[:, None])
-        known = np.flatnonzero(row >= 0)
-        yield pd.DataFrame({"code": known, "class": sums[row[known]].argmax(1) if len(known) else known})
-
-    counted = chunks.select("learned", "lengths", "tokens", "codes").mapInPandas(neighbours, "code long, neighbour long, n long")
-    chosen = counted.repartition("code").mapInPandas(choose, "code long, class long").toPandas()
+    def choose(block: pd.DataFrame) -> pd.DataFrame:
+        first = int(block["block"].iloc[0]) * BLOCK
+        counts = np.bincount(block["key"] - first, block["n"], BLOCK).reshape(-1, 2 * CLASSES)
+        met = np.flatnonzero(counts.any(1))
+        return pd.DataFrame({"code": first // (2 * CLASSES) + met, "class": (counts[met] @ likelihood.T).argmax(1)})
+
+    counted = chunks.select("learned", "lengths", "tokens", "codes").mapInPandas(neighbours, "block int, key int, n int")
+    summed = counted.repartition("block").groupBy("block", "key").agg(F.sum("n").alias("n"))
+    chosen = summed.groupBy("block").applyInPandas(choose, "code int, class byte").toPandas()
     out = classes.copy()
-    out[chosen["code"].to_numpy(np.int64)] = chosen["class"]
+    out[chosen["code"]] = chosen["class"]
     return out
 
 
 def _fit(chunks: DataFrame, vocabulary: DataFrame) -> ClassModel:
     """Classes and probabilities from all learned texts. ``vocabulary`` has word and n."""
-    by_code = vocabulary.groupBy(F.pmod(F.xxhash64("word"), F.lit(CODES)).alias("code")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once"),
-        F.count_if(F.col("n") == 2).alias("twice")).toPandas()
+    by_code = vocabulary.groupBy(F.pmod(F.xxhash64("word"), F.lit(CODES)).cast("int").alias("code")).agg(
+        F.sum("n").alias("n"), F.count("*").cast("int").alias("words")).toPandas()
+    once, twice = vocabulary.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     n, words = np.zeros(CODES, np.int64), np.zeros(CODES, np.int64)
-    n[by_code["code"].to_numpy(np.int64)], words[by_code["code"].to_numpy(np.int64)] = by_code["n"], by_code["words"]
-    once, twice = int(by_code["once"].sum()), int(by_code["twice"].sum())
+    n[by_code["code"]], words[by_code["code"]] = by_code["n"], by_code["words"]
     order = np.argsort(-n, kind="stable")
     band = np.empty(CODES, np.int8)
     band[order] = np.searchsorted(BANDS, np.arange(CODES), "right")
@@ -181,7 +179,7 @@ def _fit(chunks: DataFrame, vocabulary: DataFrame) -> ClassModel:
     classes[order[:CLASSES - 1]] = np.arange(CLASSES - 1)
     for moving in EXCHANGES:
         if (n[band == moving] > 0).any():
-            classes = _exchange(chunks, classes, band == moving)
+            classes = _exchange(chunks, classes, band == moving, moving == len(BANDS))
     seen = _transitions(chunks, classes)
     share = seen.sum(0) / max(seen.sum(), 1)
     smooth = (seen + TRANSITION_EXTRA * share) / (seen.sum(1, keepdims=True) + TRANSITION_EXTRA)
