@@ -38,7 +38,7 @@ BLOCK = (1 << 13) * 2 * CLASSES
 # Bands of codes by rank of frequency, and the order in which they are exchanged.
 BANDS = (CLASSES, 1 << 10, 1 << 14)
 EXCHANGES = (1, 2, 1, 2, 3)
-CHUNK_TOKENS = 1 << 18
+CHUNK_TOKENS = 1 << 20
 END = ""  # the token that ends a document; no word is empty
 # Added to each count: for words of the plain unigram model, and for class transitions.
 UNIGRAM_EXTRA = 0.1
@@ -180,6 +180,8 @@ def _fit(chunks: DataFrame, vocabulary: DataFrame) -> ClassModel:
     for moving in EXCHANGES:
         if (n[band == moving] > 0).any():
             classes = _exchange(chunks, classes, band == moving, moving == len(BANDS))
+            # Spark deletes the shuffles of a step that is over when the driver collects its garbage.
+            chunks.sparkSession.sparkContext._jvm.System.gc()
     seen = _transitions(chunks, classes)
     share = seen.sum(0) / max(seen.sum(), 1)
     smooth = (seen + TRANSITION_EXTRA * share) / (seen.sum(1, keepdims=True) + TRANSITION_EXTRA)
@@ -209,7 +211,9 @@ def likelihoods(docs: DataFrame, learned, doc_id: str = "doc_id", text: str = "t
     id_type = rows.schema["id"].dataType.simpleString()
     chunks = rows.mapInPandas(_chunks, f"ids array<{id_type}>, learned array<boolean>, lengths array<long>, tokens array<int>, "
                                        "words array<string>, codes array<int>, counts array<long>")
-    chunks = work.stash(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
+    # Numbers of frequent words are small, which this codec turns to account.
+    chunks.withColumn("chunk", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(work.path("chunks"))
+    chunks = spark.read.parquet(work.path("chunks"))
     counted = chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
     vocabulary = work.stash(counted.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")), "vocabulary")
     model = spark.sparkContext.broadcast(_fit(chunks, vocabulary))
