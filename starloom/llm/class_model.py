@@ -18,6 +18,7 @@ share ``CODES`` codes by hash, and each code has one class.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,7 +39,7 @@ BLOCK = (1 << 13) * 2 * CLASSES
 # Bands of codes by rank of frequency, and the order in which they are exchanged.
 BANDS = (CLASSES, 1 << 10, 1 << 14)
 EXCHANGES = (1, 2, 1, 2, 3)
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 3 << 19
 END = ""  # the token that ends a document; no word is empty
 # Added to each count: for words of the plain unigram model, and for class transitions.
 UNIGRAM_EXTRA = 0.1
@@ -50,7 +51,8 @@ _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents (id, text, learned) as chunks: one row for every so many tokens."""
-    ids, learned, lengths, tokens = [], [], [], []
+    ids, learned, lengths = [], [], []
+    tokens = array("i")
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__
 
@@ -72,8 +74,9 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             lengths.append(len(words))
             if len(tokens) >= CHUNK_TOKENS:
                 yield chunk()
-                for held in (ids, learned, lengths, tokens, number):
+                for held in (ids, learned, lengths, number):
                     held.clear()
+                del tokens[:]
     if ids:
         yield chunk()
 
