@@ -27,12 +27,12 @@ def fact_grain(staging: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return staging.select(*dict.fromkeys(cols)).distinct()
 
 
-def numbered_grain(staging: DataFrame, ws: Workspace | None = None) -> DataFrame:
-    """The fact's grain rows with ``fact_key`` 0.. in grain order.
+def numbered_grain(staging: DataFrame, ws: Workspace | None = None, first_key: int = 0) -> DataFrame:
+    """The fact's grain rows with ``fact_key`` from ``first_key`` on, in grain order.
 
     Rows are numbered before the lookups: every lookup is a left join to a table
     unique on its key, so it keeps the rows, and numbering reads the grain alone."""
-    return assign_keys(fact_grain(staging), "fact_key", list(shop.FACT_GRAIN), 0, ws)
+    return assign_keys(fact_grain(staging), "fact_key", list(shop.FACT_GRAIN), first_key, ws)
 
 
 def other_keys(rows: DataFrame, shipments: DataFrame, invoice_payments: DataFrame) -> DataFrame:
@@ -45,11 +45,12 @@ def other_keys(rows: DataFrame, shipments: DataFrame, invoice_payments: DataFram
 
 
 def build_fact(staging: DataFrame, customers: DataFrame, products: DataFrame, shipments: DataFrame,
-               invoice_payments: DataFrame, ws: Workspace | None = None, keep_grain: bool = False) -> DataFrame:
+               invoice_payments: DataFrame, ws: Workspace | None = None, keep_grain: bool = False,
+               first_key: int = 0) -> DataFrame:
     """The order fact: dimension keys by natural key (current versions for the
     history-keeping dimensions) and date key of the order date. ``keep_grain`` adds
     the grain columns that the fact itself leaves to its dimensions."""
-    keyed = lookup_key(numbered_grain(staging, ws), customers.where("is_current"), {"customer_id": "customer_id"}, "customer_key")
+    keyed = lookup_key(numbered_grain(staging, ws, first_key), customers.where("is_current"), {"customer_id": "customer_id"}, "customer_key")
     keyed = lookup_key(keyed, products.where("is_current"), {"product_id": "product_id"}, "product_key")
     keyed = other_keys(keyed, shipments, invoice_payments)
     grain = [c for c in shop.FACT_GRAIN if keep_grain and c not in shop.FACT_ORDERS.names]

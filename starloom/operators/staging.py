@@ -1,27 +1,27 @@
-"""Denormalisation of the order-entry sources into the wide staging table.
-
-One staging row per order item x each invoice of its order x each shipment
-holding the item x each payment of that invoice x each stored payment method of
-the order's customer; every factor is a left match.
-
-Join plan. The fan-out factors hang off two different keys, so the plan builds
-two sides and joins them once:
-
-* item side, keyed by ``order_item_id``: items joined to their shipment links
-  (links inner-joined to existing shipments first), then products and the item
-  status code list, both map-side;
-* order side, keyed by ``order_id``: orders joined to customers-with-methods
-  (by ``customer_id``) and to invoices-with-payments (by the order's id).
-
-Item-level rows are shuffled twice (by item, then by order) and the final 1:N
-join emits the full fan-out without a further exchange. Code lists are
-broadcast after a row-count check; every other join is left to the optimizer,
-which broadcasts small sides from their statistics and splits skewed keys
-(the guest-checkout customer, the gift-card product) at run time.
+"""Denormalisation of the order-entry sources into staging.
+
+Staging comes in two forms. The nested one has a row per order item, with all that hangs
+off the item or its order in three arrays:
+
+* ``shipped``: the existing shipments that hold the item,
+* ``bills``: the invoices of its order, each with each of its payments,
+* ``methods``: the stored payment methods of the order's customer.
+
+The flat one has a row for every combination of their entries (56 columns); an empty
+array counts as one entry of NULLs. It is derived from the nested one by ``flatten``,
+which can expand some of the arrays only, so that a load that needs payments does not
+read each of them once per shipment and payment method.
+
+Join plan: each array is built on its own key and joined as one row per key, so no join
+multiplies rows. Item-level rows are shuffled by item and then by order. Code lists and
+other small sides are broadcast by the optimizer from their statistics, and it splits
+skewed keys (the guest-checkout customer, the gift-card product) at run time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +35,27 @@ from starloom.spec import CodeLookup
 # Join key each source is deduplicated on. Hash-partitioning a table by the key
 # of its next join satisfies both the de-duplication (which needs equal rows
 # together) and that join, so the table is shuffled once instead of twice.
-# Only keys with a bounded number of rows per value are listed: orders are left
-# to the optimizer because one customer (guest checkout) can hold a large share
-# of them, and only optimizer-placed exchanges can be split when skewed.
+# Only keys with a bounded number of rows per value are listed: orders, customers and
+# their payment methods are left to the optimizer because one customer (guest checkout)
+# or none (NULL) can hold a large share, and only its own exchanges can be split when skewed.
 DEDUPE_KEYS = {
     "order_items": "order_item_id",
     "invoices": "invoice_number",
     "shipments": "shipment_id",
     "shipment_items": "shipment_id",
-    "customers": "customer_id",
-    "customer_payment_methods": "customer_id",
 }
 
+# Staging columns that each array holds; all others belong to the item, its order or customer.
+ARRAYS = {
+    "shipped": ("shipment_id", "shipment_date", "shipment_tracking_number", "other_shipment_details",
+                "shipment_order_item_id", "shipment_order_id", "shipment_item_id", "shipment_invoice_number"),
+    "bills": ("invoice_date", "invoice_number", "invoice_order_id", "payment_id", "payment_amount", "payment_date",
+              "rsc_invoice_status_code", "invoice_status_description"),
+    "methods": ("payment_method_code", "payment_method_description", "customer_payment_id", "credit_card_number",
+                "payment_method_details"),
+}
+ITEM_COLUMNS = tuple(n for n in shop.STAGING.names if not any(n in held for held in ARRAYS.values()))
+
 
 def dedupe_sources(src: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Exact repeated rows count once."""
@@ -57,77 +66,86 @@ def dedupe_sources(src: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def customer_methods(customers: DataFrame, methods: DataFrame, ref: DataFrame) -> DataFrame:
-    """Each customer with each of its stored payment methods (or one row of NULLs)."""
-    m = methods.select(F.col("customer_id").alias("_m_customer_id"), "customer_payment_id",
-                       "payment_method_code", "credit_card_number", "payment_method_details")
-    joined = customers.join(m, F.col("customer_id") == F.col("_m_customer_id"), "left").drop("_m_customer_id")
-    return resolve_codes(joined, ref, [CodeLookup("payment_method_code", shop.PAYMENT_METHOD,
-                                                  "payment_method_code", "payment_method_description")])
-
-
-def invoice_payments(invoices: DataFrame, payments: DataFrame, ref: DataFrame) -> DataFrame:
-    """Each invoice with each of its payments (or one row of NULLs)."""
-    i = invoices.select(F.col("invoice_number"), F.col("order_id").alias("invoice_order_id"),
-                        "invoice_status_code", "invoice_date")
-    p = payments.select(F.col("invoice_number").alias("_p_invoice_number"), "payment_id",
-                        "payment_amount", "payment_date")
-    joined = i.join(p, F.col("invoice_number") == F.col("_p_invoice_number"), "left").drop("_p_invoice_number")
-    return resolve_codes(joined, ref, [CodeLookup("invoice_status_code", shop.INVOICE_STATUS,
-                                                  "rsc_invoice_status_code", "invoice_status_description")])
-
-
-def order_side(orders: DataFrame, cust: DataFrame, inv: DataFrame, ref: DataFrame) -> DataFrame:
-    """Orders with their customer's methods and their invoices' payments, keyed
-    by ``_o_order_id`` (the order row's id)."""
-    o = orders.select(F.col("order_id").alias("_o_order_id"), F.col("customer_id").alias("_o_customer_id"),
-                      "order_status_code", "date_order_placed", "order_details")
-    o = resolve_codes(o, ref, [CodeLookup("order_status_code", shop.ORDER_STATUS, "order_status_code",
-                                          "order_status_description")])
-    with_cust = o.join(cust, F.col("_o_customer_id") == F.col("customer_id"), "left").drop("_o_customer_id")
-    return with_cust.join(inv, F.col("_o_order_id") == F.col("invoice_order_id"), "left")
-
-
-def item_side(items: DataFrame, links: DataFrame, shipments: DataFrame, products: DataFrame,
-              ref: DataFrame) -> DataFrame:
-    """Items with every existing shipment that carries them, their product and item status."""
-    s = shipments.select(F.col("shipment_id").alias("_s_shipment_id"), "shipment_date",
-                         "shipment_tracking_number", "other_shipment_details",
-                         F.col("order_id").alias("shipment_order_id"),
-                         F.col("invoice_number").alias("shipment_invoice_number"))
-    carried = (links.join(s, links["shipment_id"] == F.col("_s_shipment_id"), "inner")
-               .select(F.col("order_item_id").alias("shipment_order_item_id"),
-                       F.col("_s_shipment_id").alias("shipment_id"),
-                       "shipment_date", "shipment_tracking_number", "other_shipment_details",
-                       "shipment_order_id", "shipment_invoice_number"))
-    it = items.select("order_item_id", F.col("order_id"), F.col("product_id").alias("_i_product_id"),
-                      "order_item_status_code", "order_item_quantity", "order_item_price")
-    shipped = it.join(carried, F.col("order_item_id") == F.col("shipment_order_item_id"), "left")
-    pr = products.select("product_id", "product_name", "product_color", "product_size", "product_price",
-                         "product_description", "product_type_code")
-    with_product = shipped.join(pr, F.col("_i_product_id") == F.col("product_id"), "left").drop("_i_product_id")
-    return resolve_codes(with_product, ref, [
+def _gathered(rows: DataFrame, key: str, array: str) -> DataFrame:
+    """One row per ``_<array>_of``, the values of ``key``, with its rows as an array."""
+    return (rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"_{array}_of"))
+            .agg(F.collect_list(F.struct(*ARRAYS[array])).alias(array)))
+
+
+def customers_with_methods(customers: DataFrame, methods: DataFrame, ref: DataFrame) -> DataFrame:
+    """Each customer with an array of its stored payment methods."""
+    resolved = resolve_codes(methods, ref, [CodeLookup("payment_method_code", shop.PAYMENT_METHOD, "payment_method_code",
+                                                       "payment_method_description")])
+    held = _gathered(resolved, "customer_id", "methods")
+    return customers.join(held, F.col("customer_id") == F.col("_methods_of"), "left").drop("_methods_of")
+
+
+def bills_by_order(invoices: DataFrame, payments: DataFrame, ref: DataFrame) -> DataFrame:
+    """Per order an array of its invoices with each of their payments."""
+    i = invoices.withColumnRenamed("order_id", "invoice_order_id")
+    p = payments.withColumnRenamed("invoice_number", "_p_invoice_number")
+    joined = i.join(p, F.col("invoice_number") == F.col("_p_invoice_number"), "left")
+    return _gathered(resolve_codes(joined, ref, [CodeLookup("invoice_status_code", shop.INVOICE_STATUS, "rsc_invoice_status_code",
+                                                            "invoice_status_description")]), "invoice_order_id", "bills")
+
+
+def shipments_by_item(links: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per order item an array of the existing shipments that hold it."""
+    s = shipments.withColumnsRenamed({"order_id": "shipment_order_id", "invoice_number": "shipment_invoice_number"})
+    carried = links.join(s, "shipment_id").withColumns({
+        "shipment_item_id": F.col("shipment_id"), "shipment_order_item_id": F.col("order_item_id")})
+    return _gathered(carried, "order_item_id", "shipped")
+
+
+def nest(src: dict[str, DataFrame], dedupe: bool = True) -> DataFrame:
+    """Nested staging from the ten staging sources (by table name): one row per order item."""
+    s = dedupe_sources(src) if dedupe else dict(src)
+    ref = s["ref_codes"]
+    # Joined from files, the customer with the most orders can be split over several tasks.
+    customers = Workspace.fresh(ref.sparkSession, "staging").stash(
+        customers_with_methods(s["customers"], s["customer_payment_methods"], ref), "customers")
+    orders = resolve_codes(s["shop_orders"], ref, [CodeLookup("order_status_code", shop.ORDER_STATUS, "order_status_code",
+                                                              "order_status_description")])
+    orders = orders.withColumnsRenamed({"order_id": "_o_order_id", "customer_id": "_o_customer_id"})
+    orders = orders.join(customers, F.col("_o_customer_id") == F.col("customer_id"), "left")
+    bills = bills_by_order(s["invoices"], s["payments"], ref)
+    orders = orders.join(bills, F.col("_o_order_id") == F.col("_bills_of"), "left")
+    shipped = shipments_by_item(s["shipment_items"], s["shipments"])
+    items = s["order_items"].withColumnRenamed("product_id", "_i_product_id")
+    items = items.join(shipped, F.col("order_item_id") == F.col("_shipped_of"), "left")
+    items = items.join(s["products"], F.col("_i_product_id") == F.col("product_id"), "left")
+    items = resolve_codes(items, ref, [
         CodeLookup("product_type_code", shop.PRODUCT_TYPE, "product_type_code"),
         CodeLookup("order_item_status_code", shop.ORDER_ITEM_STATUS, "order_item_status_code",
                    "order_item_status_description"),
     ])
+    joined = items.join(orders, F.col("order_id") == F.col("_o_order_id"), "left")
+    size = F.coalesce("product_size", F.lit(NOT_AVAILABLE)).alias("product_size")
+    return joined.select(*[size if n == "product_size" else n for n in ITEM_COLUMNS], *ARRAYS)
+
+
+def flatten(nested: DataFrame, arrays: Iterable[str] = tuple(ARRAYS)) -> DataFrame:
+    """Flat staging rows: one for every combination of the entries of ``arrays``.
+
+    By default all are expanded, to the 56 staging columns; otherwise the columns of the
+    others are left out."""
+    arrays = list(arrays)
+    rows = nested.select(*ITEM_COLUMNS, *arrays)
+    for array in arrays:
+        rows = rows.withColumn(array, F.explode_outer(array))
+    source = {n: F.col(n) for n in ITEM_COLUMNS} | {n: F.col(f"{a}.{n}") for a in arrays for n in ARRAYS[a]}
+    for name, value in (("payment_amount", F.lit(0).cast(shop.MONEY)), ("payment_date", ntz(shop.NO_DATE))):
+        if name in source:
+            source[name] = F.coalesce(source[name], value)
+    return rows.select(*[source[n].cast(t).alias(n) for n, t in shop.STAGING_COLUMNS if n in source])
+
+
+def rows_with(nested: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Flat staging rows with only those arrays expanded that hold one of ``columns``."""
+    wanted = set(columns)
+    return flatten(nested, [array for array, held in ARRAYS.items() if wanted.intersection(held)])
 
 
 def denormalize(src: dict[str, DataFrame], dedupe: bool = True) -> DataFrame:
-    """The 56-column staging rows from the ten staging sources (by table name)."""
-    s = dedupe_sources(src) if dedupe else dict(src)
-    ref = s["ref_codes"]
-    # Joined from files, the customer with the most orders can be split over several tasks.
-    cust = Workspace.fresh(ref.sparkSession, "staging").stash(
-        customer_methods(s["customers"], s["customer_payment_methods"], ref), "customers")
-    inv = invoice_payments(s["invoices"], s["payments"], ref)
-    orders = order_side(s["shop_orders"], cust, inv, ref)
-    items = item_side(s["order_items"], s["shipment_items"], s["shipments"], s["products"], ref)
-    joined = items.join(orders, F.col("order_id") == F.col("_o_order_id"), "left")
-    filled = joined.withColumns({
-        "product_size": F.coalesce(F.col("product_size"), F.lit(NOT_AVAILABLE)),
-        "payment_amount": F.coalesce(F.col("payment_amount"), F.lit(0).cast(shop.MONEY)),
-        "payment_date": F.coalesce(F.col("payment_date"), ntz(shop.NO_DATE)),
-        "shipment_item_id": F.col("shipment_id"),
-    })
-    return filled.select(*[F.col(n).cast(t).alias(n) for n, t in shop.STAGING_COLUMNS])
+    """The flat staging rows from the ten staging sources (by table name)."""
+    return flatten(nest(src, dedupe))

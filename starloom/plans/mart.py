@@ -1,7 +1,7 @@
 """Building the mart's tables from the sources, step by step.
 
-``MartBuilder`` reads the sources once, writes staging once (five loaders and
-several checks read it), and builds each dimension, history and the fact on
+``MartBuilder`` reads the sources once, writes staging once (nested, one row per order
+item; each loader expands what it needs), and builds each dimension, history and the fact on
 demand, writing every finished table to its workspace so later steps scan files
 instead of re-running long plans.
 """
@@ -20,7 +20,7 @@ from starloom.operators.dimensions import initial_history, load_dimension, plain
 from starloom.operators.fact import build_fact
 from starloom.operators.keys import next_key
 from starloom.operators.scd import prepare_batches, scd2_apply
-from starloom.operators.staging import denormalize
+from starloom.operators.staging import flatten, nest, rows_with
 from starloom.operators.workspace import Workspace
 from starloom.sources import read_sources
 from starloom.spec import DimSpec, Scd2Spec
@@ -64,20 +64,31 @@ class MartBuilder:
         return self.sources["ref_codes"].distinct()
 
     @cached_property
-    def staging(self) -> DataFrame:
+    def staging_items(self) -> DataFrame:
+        """Nested staging, written once: one row per order item."""
         src = {t.name: self.sources[t.name] for t in shop.STAGING_SOURCES}
-        return self.ws.stash(denormalize(src), "staging")
+        return self.ws.stash(nest(src), "staging_items")
+
+    @property
+    def staging(self) -> DataFrame:
+        """Flat staging: every combination of shipments, invoices with payments, and payment methods."""
+        return flatten(self.staging_items)
+
+    @property
+    def fact_staging(self) -> DataFrame:
+        """Flat staging without the payment methods, which the fact does not tell apart."""
+        return rows_with(self.staging_items, shop.FACT_GRAIN)
 
     def _members(self, spec: Scd2Spec) -> DataFrame:
         existing = None if self.base is None else self.base[spec.table.name]
-        return self.ws.stash(initial_history(self.staging, spec, self.ws, existing), f"{spec.table.name}_initial")
+        return self.ws.stash(initial_history(rows_with(self.staging_items, spec.source_columns), spec, self.ws, existing), f"{spec.table.name}_initial")
 
     def _plain(self, spec: DimSpec, fills: dict[str, object] | None = None) -> DataFrame:
-        name = spec.table.name
+        name, staged = spec.table.name, rows_with(self.staging_items, spec.source_columns.values())
         if self.base is None:
-            rows = load_dimension(self.staging, spec, fills, self.ws)
+            rows = load_dimension(staged, spec, fills, self.ws)
         else:
-            rows = upsert_dimension(self.base[name], plain_rows(self.staging, spec, fills), spec, self.ws)
+            rows = upsert_dimension(self.base[name], plain_rows(staged, spec, fills), spec, self.ws)
         return self.out.stash(rows, name)
 
     def _first_versions(self, name: str) -> DataFrame:
@@ -131,8 +142,11 @@ class MartBuilder:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        cal = calendar_over(self.spark, self.sources["shop_orders"], "date_order_placed")
-        return self.out.stash(cal, "dim_date")
+        return self.out.stash(self.calendar, "dim_date")
+
+    @property
+    def calendar(self) -> DataFrame:
+        return calendar_over(self.spark, self.sources["shop_orders"], "date_order_placed")
 
     @cached_property
     def customer_batches(self) -> DataFrame:
@@ -177,13 +191,13 @@ class MartBuilder:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        fact = build_fact(self.staging, self.dim_customers, self.dim_products, self.dim_shipments,
+        fact = build_fact(self.fact_staging, self.dim_customers, self.dim_products, self.dim_shipments,
                           self.dim_invoice_payments, self.ws)
         return self.out.stash(fact, "fact_orders")
 
     @cached_property
     def fact_after_merges(self) -> DataFrame:
-        fact = build_fact(self.staging, self.customer_history, self.product_history, self.dim_shipments,
+        fact = build_fact(self.fact_staging, self.customer_history, self.product_history, self.dim_shipments,
                           self.dim_invoice_payments, self.ws)
         return self.out.stash(fact, "fact_orders")
 

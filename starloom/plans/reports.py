@@ -245,7 +245,7 @@ def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact measures reconciled: item value once per item against the inflated
     sum over fact rows, and payments once each."""
-    rows = fact_grain(MartBuilder(spark, source_dir).staging)
+    rows = fact_grain(MartBuilder(spark, source_dir).fact_staging)
     zero = F.lit(0).cast(MONEY_SUM)
     over = rows.agg(F.count(F.lit(1)).alias("fact_rows"),
                     F.sum("order_item_price").cast(MONEY_SUM).alias("item_value_over_fact"))

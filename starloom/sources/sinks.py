@@ -127,6 +127,16 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return read_text(spark, f"{root.rstrip('/')}/{POINTERS}/{found[-1]}") if found else None
 
 
+def replace_table(df: DataFrame, root: str, table: str) -> DataFrame:
+    """Write ``df`` and let readers of ``root`` see it in place of the copy before.
+
+    Earlier copies stay in their folders, as queries may still read them."""
+    snapshot = new_snapshot(root)
+    write_table(df, f"{snapshot}/{table}")
+    publish_snapshot(df.sparkSession, root, snapshot)
+    return df.sparkSession.read.parquet(f"{snapshot}/{table}")
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one table of the published snapshot."""
     snap = latest_snapshot(spark, root)
