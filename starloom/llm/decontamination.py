@@ -2,14 +2,16 @@
 
 Every run of ``window`` words of a benchmark item (the whole item where it is
 shorter) goes into one Aho-Corasick automaton, which then reads each document once,
-whatever the number of items. Texts are compared by their words alone: A-Z are
+whatever the number of items. It works on whole words, each known by a number, so it
+stays small; each worker builds it once. Texts are compared by their words alone: A-Z are
 lower-cased, and everything in ASCII that is neither letter nor digit parts words.
 Matches are mapped back to character offsets of the original text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import cached_property
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -20,9 +22,9 @@ from pyspark.sql import functions as F
 from starloom.llm.text import free_name, only, quoted
 
 WINDOW = 13
-# Benchmark text read into one automaton. More text makes further automata, which a
-# task uses one after the other, so its memory stays bounded.
-MAX_AUTOMATON_CHARS = 2_000_000
+# Benchmarks are sent to every worker, so their size is checked: this much text takes
+# each worker about two gigabytes.
+MAX_CHARS = 30_000_000
 # A document is contaminated when matches cover at least one word in this many.
 ONE_WORD_IN = 20
 
@@ -34,52 +36,60 @@ def _normal_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace").translate(_NORMAL)
 
 
-def windows(text: str | None, window: int = WINDOW) -> set[str]:
-    """The automaton's keys for a benchmark text: bytes as characters, blanks at both ends."""
-    tokens = _normal_bytes(text).split()
-    runs = [tokens[k:k + window] for k in range(max(1, len(tokens) - window + 1))] if tokens else []
-    return {(b" " + b" ".join(run) + b" ").decode("latin-1") for run in runs}
-
-
-def build_automaton(items: list[tuple[str, str | None]], window: int = WINDOW) -> ahocorasick.Automaton | None:
-    """One automaton over all windows of the items; None when there are none."""
-    keys: dict[str, tuple[int, set[str]]] = {}
-    for item_id, text in items:
-        for key in windows(text, window):
-            keys.setdefault(key, (key.count(" ") - 1, set()))[1].add(item_id)
-    if not keys:
-        return None
-    automaton = ahocorasick.Automaton()
-    for key, value in keys.items():
-        automaton.add_word(key, value)
-    automaton.make_automaton()
-    return automaton
+class Benchmark:
+    """Benchmark items (id, text) and the automaton that finds them, built where it is first used."""
+
+    def __init__(self, items: list[tuple[str, str | None]], window: int = WINDOW):
+        self.items, self.window = items, window
+
+    def __getstate__(self) -> dict:
+        return {"items": self.items, "window": self.window}
+
+    @cached_property
+    def numbers(self) -> dict[bytes, int]:
+        """A number from 1 on for each word of the items."""
+        found: dict[bytes, int] = {}
+        for _, text in self.items:
+            for word in _normal_bytes(text).split():
+                found.setdefault(word, len(found) + 1)
+        return found
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton | None:
+        """All windows of the items as sequences of word numbers; None when there are none."""
+        windows: dict[tuple[int, ...], set[str]] = {}
+        for item_id, text in self.items:
+            words = tuple(self.numbers[w] for w in _normal_bytes(text).split())
+            for k in range(max(1, len(words) - self.window + 1)) if words else ():
+                windows.setdefault(words[k:k + self.window], set()).add(item_id)
+        if not windows:
+            return None
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for words, ids in windows.items():
+            automaton.add_word(words, (len(words), ids))
+        automaton.make_automaton()
+        return automaton
 
 
 class Scan:
-    """The words of one document that lie in benchmark passages, over all automata."""
+    """The words of one document that lie in benchmark passages."""
 
-    def __init__(self, text: str | None):
+    def __init__(self, text: str | None, benchmark: Benchmark):
         self.text = text or ""
         self.raw = _normal_bytes(text)
-        tokens = self.raw.split()
-        self.n_words = len(tokens)
-        self.normal = (b" " + b" ".join(tokens) + b" ").decode("latin-1") if tokens else ""
+        words = self.raw.split()
+        self.n_words = len(words)
         self.marks: np.ndarray | None = None
         self.items: set[str] = set()
-
-    def read(self, automaton: ahocorasick.Automaton | None) -> None:
-        found = list(automaton.iter(self.normal)) if automaton and self.normal else []
-        if not found:
-            return
-        blanks = np.flatnonzero(np.frombuffer(self.normal.encode("latin-1"), np.uint8) == 32)
-        if self.marks is None:
+        numbers = tuple(map(benchmark.numbers.get, words, repeat(0)))
+        found = list(benchmark.automaton.iter(numbers)) if benchmark.automaton and any(numbers) else []
+        if found:
             self.marks = np.zeros(self.n_words + 1, np.int64)
-        after = np.searchsorted(blanks, [end for end, _ in found])
-        np.add.at(self.marks, after - [n for _, (n, _) in found], 1)
-        np.add.at(self.marks, after, -1)
-        for ids in {id(v): v for _, (_, v) in found}.values():
-            self.items |= ids
+            after = np.array([last + 1 for last, _ in found])
+            np.add.at(self.marks, after - [n for _, (n, _) in found], 1)
+            np.add.at(self.marks, after, -1)
+            for ids in {id(v): v for _, (_, v) in found}.values():
+                self.items |= ids
 
     def result(self) -> tuple[int, int, list[str], list[dict[str, int]]]:
         """Words, words hit, items found and the hit passages as character spans."""
@@ -95,47 +105,30 @@ class Scan:
         return self.n_words, int(hit.sum()), sorted(self.items), spans
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, max_chars: int) -> Iterator[list[tuple[str, str]]]:
-    """The benchmark in blocks of bounded text, read a partition at a time."""
-    block, size = [], 0
+def _items(benchmark: DataFrame, item_id: str, text: str) -> list[tuple[str, str | None]]:
+    """The benchmark's items, read a partition at a time and refused beyond ``MAX_CHARS``."""
+    items, size = [], 0
     rows = benchmark.select(F.coalesce(F.col(quoted(item_id)).cast("string"), F.lit("")), F.col(quoted(text)))
     for key, body in rows.toLocalIterator():
-        if block and size + len(body or "") > max_chars:
-            yield block
-            block, size = [], 0
-        block.append((key, body))
+        items.append((key, body))
         size += len(body or "")
-    yield block
+        if size > MAX_CHARS:
+            raise ValueError(f"the benchmark has more than {MAX_CHARS} characters; search for parts of it one by one")
+    return items
 
 
 def passages(text: Column, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text",
-             window: int = WINDOW, max_chars: int = MAX_AUTOMATON_CHARS) -> Column:
+             window: int = WINDOW) -> Column:
     """Column of structs: n_words, n_hit, items (sorted ids) and spans of benchmark passages.
 
     ``spans`` holds character offsets (end exclusive) into the text. A NULL text has no words. Items
     without text or words match nothing; an item without an id counts under the
     empty id; items of one id count once."""
-    context = benchmark.sparkSession.sparkContext
-    shared = [context.broadcast(block) for block in _blocks(benchmark, item_id, item_text, max_chars)]
+    shared = benchmark.sparkSession.sparkContext.broadcast(Benchmark(_items(benchmark, item_id, item_text), window))
 
     @F.pandas_udf("n_words long, n_hit long, items array<string>, spans array<struct<start:long,end:long>>")
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        only_one = build_automaton(shared[0].value, window) if len(shared) == 1 else None
-        for texts in batches:
-            if len(shared) == 1:
-                rows = []
-                for text in texts:
-                    one = Scan(text)
-                    one.read(only_one)
-                    rows.append(one.result())
-            else:
-                scans = [Scan(text) for text in texts]
-                for block in shared:
-                    automaton = build_automaton(block.value, window)
-                    for one in scans:
-                        one.read(automaton)
-                rows = [one.result() for one in scans]
-            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([Scan(text, shared.value).result() for text in texts], columns=["n_words", "n_hit", "items", "spans"])
 
     return scan.asNondeterministic()(text)
 
