@@ -173,7 +173,7 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Rows without an id stay only where their whole group has none; of equal ids one
     row stays. Texts are never shuffled: they are written once, bucketed by the task
-    that wrote them, and each bucket meets the list of its rows to leave out."""
+    that wrote them, and each bucket meets a bitmap of its rows to leave out."""
     fp, row, part = (free_name(docs, x) for x in ("fp", "row", "part"))
     work = Workspace.fresh(docs.sparkSession, "near-duplicates")
     numbered = docs.withColumns({fp: fingerprint(F.col(quoted(text)), shingle_words), row: F.monotonically_increasing_id()})
@@ -184,9 +184,16 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     grouped = work.stash(narrow.join(members, F.col("fp") == F.col("fingerprint")).select("id", "row", "group"), "grouped")
     first = grouped.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("kept"))
     spare = grouped.join(work.stash(first, "kept"), F.col("row") == F.col("kept"), "left_anti")
-    spare = spare.groupBy(F.shiftright("row", 33).alias("of")).agg(F.collect_list("row").alias("spare"))
-    met = marked.join(spare.hint("shuffle_hash"), F.col(part) == F.col("of"), "left")
-    return only(met.where(F.col("spare").isNull() | ~F.array_contains("spare", F.col(row))), docs.columns)
+    place = F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
+    bitmaps = spare.groupBy(F.shiftright("row", 33).alias("of"), F.bitmap_bucket_number(place).alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmaps = bitmaps.groupBy("of").agg(F.map_from_entries(F.collect_list(F.struct("page", "bits"))).alias("spare"))
+    met = marked.join(bitmaps.hint("shuffle_hash"), F.col(part) == F.col("of"), "left")
+    place = F.col(row).bitwiseAND(F.lit((1 << 33) - 1))
+    bit = F.bitmap_bit_position(place)
+    byte = F.substring(F.try_element_at("spare", F.bitmap_bucket_number(place)), F.floor(bit / 8).cast("int") + 1, F.lit(1))
+    spared = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int"))
+    return only(met.where(F.coalesce(spared, F.lit(0)) == 0), docs.columns)
 
 
 def _stash_bucketed(df: DataFrame, by: str, work: Workspace) -> DataFrame:
