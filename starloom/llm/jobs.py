@@ -51,8 +51,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal values replaced: doc_id, text, n_replaced."""
-    key = spark.conf.get(PSEUDONYM_KEY, TRIAL_KEY).encode()
+    """Every document with its personal values replaced: doc_id, text, n_replaced.
+
+    Only a local session may go without a secret key."""
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    if key is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{PSEUDONYM_KEY} must hold a secret key")
+    key = (key or TRIAL_KEY).encode()
     docs = table(spark, folder, "documents").select("doc_id", pseudonyms.pseudonymized(F.col("text"), key).alias("new"))
     return docs.select("doc_id", "new.text", "new.n_replaced")
 

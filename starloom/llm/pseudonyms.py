@@ -26,12 +26,15 @@ _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordin
 EMAIL = re.compile(r"(?<![\w.%+\-])[A-Za-z0-9_.%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+", re.ASCII)
 NUMBERS = {
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w@])",
-    "date": r"(?<![\w.\-/])(?:\d{4}-\d{2}-\d{2}|\d{2}(?P<sep>[./])\d{2}(?P=sep)\d{4})(?![\w\-/@]|\.\d)",
+    "date": r"(?<![\w.\-/])(?:\d{4}-\d{2}-\d{2}|\d{2}(?P<sep>[./])\d{2}(?P=sep)\d{4})(?!(?!T\d\d:)[\w\-/@]|\.\d)",
     "ssn": r"(?<![\w\-])\d{3}-\d{2}-\d{4}(?![\w\-@])",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w@]|\.\d)",
     "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]?\d{4}|\+\d(?:[ .\-]?\d){7,14})(?![\w@])",
-    "card": r"(?<![\w.\-])\d(?:[ \-]?\d){12,18}(?![\w\-@])",
+    "card": r"(?<![\w.\-])(?:\d{13,19}|\d{4}(?P<gap>[ \-])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{1,4}(?:(?P=gap)\d{1,3})?|\d{6}(?P=gap)\d{4,5}))"
+            r"(?![\w\-@])",
 }
+# The first digits of card issuers.
+_ISSUER = re.compile(r"[3-6]|2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720)")
 # What a match may be cut to where a number or word after the value joined it. Cards are
 # written in groups of four digits or more, the last one aside.
 _CUT = {
@@ -137,9 +140,12 @@ class Pseudonymizer:
 
     def card(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)
-        if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+        def valid(d: str) -> bool:
+            return _ISSUER.match(d) is not None and len(set(d)) > 1
+
+        if luhn_digit(digits[:-1]) != digits[-1] or not valid(digits[:-1]):
             return None
-        body = self._characters("card", digits[:-1], lambda d: len(set(d)) > 1)
+        body = self._characters("card", digits[:-1], valid)
         return _fill(text, body + luhn_digit(body))
 
     def iban(self, text: str) -> str | None:
