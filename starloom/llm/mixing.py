@@ -6,7 +6,8 @@ rising water level: a source that reaches its limit stays there, and what it can
 take raises the level of the others, in proportion to their weights.
 
 A source whose target is 2.4 times its size is taken twice as a whole, and documents
-in a seeded random order make up the remaining 0.4.
+in a seeded random order make up the remaining 0.4. Where the next one does not fit,
+some later, shorter ones fill the gap.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 SEED = 20240229
 _BUCKET_BITS = 12
+# Documents tried per source and power of two of their size, to fill the gap at the end.
+TRIED = 16
 
 
 def size_in_words(text: Column) -> Column:
@@ -61,8 +64,8 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: f
 
     ``sizes`` (source, size, turn) must be a written table. ``turn`` orders documents
     within a source. The order is cut into buckets, whose sums tell in which one the
-    fraction ends; only that bucket is sorted. A document counts as taken when more
-    than half of it fits."""
+    fraction ends; only that bucket is sorted. Then shorter documents beyond the end fill
+    the gap, the longest that fits first, and at last one that fits by half or more."""
     bucket = F.shiftrightunsigned("turn", 64 - _BUCKET_BITS)
     sums = sizes.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("size"))
     work = Workspace.fresh(sizes.sparkSession, "mix")
@@ -79,20 +82,40 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: f
     inside = sizes.withColumn("bucket", bucket).alias("d").join(
         ends.alias("e"), F.expr("d.source <=> e.source and d.bucket = e.bucket")).select("d.source", "turn", "size", "room")
     before = Window.partitionBy("source").orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    taken = inside.withColumn("through", F.sum("size").over(before)).where("through - size / 2 <= room")
-    last = taken.groupBy(F.col("source").alias("of")).agg(F.max("turn").alias("last_inside"))
-    ends = ends.select(F.col("source").alias("cut"), "bucket")
+    taken = inside.withColumn("through", F.sum("size").over(before)).where("through <= room")
+    last = taken.groupBy(F.col("source").alias("of")).agg(F.max("turn").alias("last_inside"), F.max("through").alias("filled"))
+    ends = (ends.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
+            .select(F.col("source").alias("cut"), F.col("bucket").alias("cut_bucket"), "last_inside",
+                    (F.col("room") - F.coalesce("filled", F.lit(0))).alias("gap")))
+    ends = work.stash(ends, "cuts")
+    beyond = sizes.withColumn("bucket", bucket).join(ends, F.col("source").eqNullSafe(F.col("cut"))).where(
+        "size > 0 and size < 2 * gap and (bucket > cut_bucket or bucket = cut_bucket and (last_inside is null or turn > last_inside))")
+    # Rows of equal turn are taken alike.
+    beyond = beyond.groupBy("source", "gap", "turn").agg(F.sum("size").alias("size"))
+    tried = Window.partitionBy("source", F.floor(F.log2("size"))).orderBy("turn")
+    more = (beyond.withColumn("nth", F.row_number().over(tried)).where(F.col("nth") <= TRIED)
+            .groupBy(F.col("source").alias("of")).agg(_fill_gap(F.first("gap"), F.collect_list(F.struct("size", "turn"))).alias("more")))
     return work.stash(
         plan.join(ends, F.col("source").eqNullSafe(F.col("cut")), "left")
-        .join(last, F.col("source").eqNullSafe(F.col("of")), "left")
-        .select("source", "source_size", "target", F.struct("whole", "bucket", "last_inside").alias("take")), "plan")
+        .join(more, F.col("source").eqNullSafe(F.col("of")), "left")
+        .select("source", "source_size", "target", F.struct("whole", F.col("cut_bucket").alias("bucket"), "last_inside", "more").alias("take")), "plan")
+
+
+def _fill_gap(gap: Column, tried: Column) -> Column:
+    """Turns of the documents (size, turn) that fill ``gap``, longest first, then the shortest if it comes closer."""
+    start = F.struct(gap.cast("double").alias("gap"), F.array().cast("array<bigint>").alias("turns"))
+    filled = F.aggregate(F.sort_array(tried, asc=False), start, lambda s, d: F.when(
+        d["size"] <= s["gap"], F.struct((s["gap"] - d["size"]).alias("gap"), F.array_append(s["turns"], d["turn"]).alias("turns"))).otherwise(s))
+    shortest = F.array_min(F.filter(tried, lambda d: ~F.array_contains(filled["turns"], d["turn"])))
+    return F.when(shortest["size"] < 2 * filled["gap"], F.array_append(filled["turns"], shortest["turn"])).otherwise(filled["turns"])
 
 
 def _copies(turn: Column, take: Column) -> Column:
     """How often a document is taken, by its turn and its source's plan."""
     bucket = F.shiftrightunsigned(turn, 64 - _BUCKET_BITS)
     more = (bucket < take["bucket"]) | ((bucket == take["bucket"]) & (turn <= take["last_inside"]))
-    return take["whole"] + F.coalesce(more, F.lit(False)).cast("long")
+    filling = F.array_contains(take["more"], turn)
+    return take["whole"] + (F.coalesce(more, F.lit(False)) | F.coalesce(filling, F.lit(False))).cast("long")
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",

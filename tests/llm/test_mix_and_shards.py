@@ -39,6 +39,23 @@ def test_mix_comes_near_its_targets(documents):
     assert again.select(F.sum(mixing.size_in_words(F.col("text")))).first()[0] == sum(taken.values())
 
 
+def test_small_sources_of_uneven_documents_meet_their_targets(documents):
+    # Sources with one text far longer than the others, which seldom fits.
+    sizes = {"a": [900, 40, 30, 20, 10], "b": [3000, 500, 200, 100, 50, 25], "c": [700] * 40, "d": [20_000, *range(10, 400, 10)]}
+    docs = documents([(k * 100 + i, "w " * n, s) for k, (s, found) in enumerate(sizes.items()) for i, n in enumerate(found)])
+    taken, target = defaultdict(int), {}
+    for r in mixing.mix(docs).collect():
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+    for s, found in sizes.items():
+        rest = target[s] % sum(found)
+        best = {0}
+        for n in found:
+            best |= {b + n for b in best}
+        nearest = min(abs(rest - b) for b in best)
+        assert abs(taken[s] - target[s]) <= nearest + sorted(found)[1], s
+
+
 def test_mix_of_odd_documents(documents, odd_rows):
     rows = mixing.mix(documents(odd_rows)).collect()
     assert len(rows) == len(odd_rows) and all(r["taken"] == 0 for r in rows if r["size"] == 0)

@@ -16,17 +16,56 @@ def test_passages_are_found_in_words_and_offsets(spark, documents, odd_rows):
     bench = spark.createDataFrame([(1, question), (2, "short é item"), (3, None), (None, "..."), (2, "short é item")], "item_id long, text string")
     inside = "Être: " + " ".join(f"q{k}," for k in range(3, 18)) + " end. SHORT-é item! " + "pad " * 300
     docs = documents([(100, inside, None), *odd_rows])
-    for max_chars in (10_000, 5):
-        rows = {r["doc_id"]: r["p"] for r in docs.select(
-            "doc_id", decontamination.passages(F.col("text"), bench, max_chars=max_chars).alias("p")).collect()}
-        found = rows.pop(100)
-        assert (found["n_hit"], found["items"]) == (18, ["1", "2"])
-        assert [inside[s["start"]:s["end"]] for s in found["spans"]] == [inside[6:inside.index(", end")], "SHORT-é item"]
-        assert all(r["n_hit"] == 0 for r in rows.values())
+    rows = {r["doc_id"]: r["p"] for r in docs.select("doc_id", decontamination.passages(F.col("text"), bench).alias("p")).collect()}
+    found = rows.pop(100)
+    assert (found["n_hit"], found["items"]) == (18, ["1", "2"])
+    assert [inside[s["start"]:s["end"]] for s in found["spans"]] == [inside[6:inside.index(", end")], "SHORT-é item"]
+    assert all(r["n_hit"] == 0 for r in rows.values())
     kept = decontamination.drop_contaminated(docs, bench)
     assert kept.columns == docs.columns and kept.count() == len(odd_rows)
 
 
+def test_a_large_benchmark_is_found_as_by_brute_force(spark, documents):
+    random.seed(8)
+    # Made-up items of 3 to 40 words, over two million characters in all.
+    items = [(k, " ".join(f"w{random.randrange(3000)}" for _ in range(random.randint(3, 40)))) for k in range(20_000)]
+    assert sum(len(text) for _, text in items) > 2_000_000
+    texts = []
+    for k in range(60):
+        inside = random.choice(items)[1].split()
+        start = random.randrange(len(inside))
+        texts.append(" ".join(["before"] * k + inside[start:start + random.randint(1, 40)] + ["after"] * 5))
+    rows = documents([(k, t, None) for k, t in enumerate(texts)]).select("doc_id", decontamination.passages(
+        F.col("text"), spark.createDataFrame(items, "item_id long, text string")).alias("p")).collect()
+    windows = {}
+    for item, text in items:
+        words = text.split()
+        for k in range(max(1, len(words) - 12)):
+            windows.setdefault(tuple(words[k:k + 13]), set()).add(str(item))
+    for r in rows:
+        words, hit, found = texts[r["doc_id"]].split(), set(), set()
+        for k in range(len(words)):
+            for n in range(3, 14):
+                ids = windows.get(tuple(words[k:k + n])) if k + n <= len(words) else None
+                if ids:
+                    hit |= set(range(k, k + n))
+                    found |= ids
+        assert (r["p"]["n_hit"], r["p"]["items"]) == (len(hit), sorted(found))
+
+
+def test_numbers_that_are_no_personal_data_stay():
+    random.seed(4)
+    replace = pseudonyms.Pseudonymizer(KEY).replace
+    years = " ".join(str(random.randint(1900, 2099)) for _ in range(400))
+    digits = "\n".join(" ".join(str(random.randrange(10)) for _ in range(16)) for _ in range(200))
+    assert replace(years) == (years, 0) and replace(digits) == (digits, 0)
+
+
+def test_a_date_before_a_time_is_replaced():
+    new, n = pseudonyms.Pseudonymizer(KEY).replace("born 1984-02-29T10:00")
+    assert n == 1 and "1984-02-29" not in new and new.endswith("T10:00")
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Personal data made up for the test.
     text = ("Ann (ann.b7@mail.example, +1 (415) 555-3221, born 1984-02-29 or 29.02.1984) paid with 4111 1111 1111 1111 "
