@@ -2,7 +2,8 @@
 
 Every job takes a session and a folder with ``<table>.parquet`` tables and returns a
 DataFrame. The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id,
-quality, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+quality, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). Jobs that
+take a DataFrame work on its rows instead.
 """
 
 from __future__ import annotations
