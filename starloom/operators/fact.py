@@ -1,17 +1,17 @@
-"""Fact load and point-in-time (as-of) version lookups."""
+"""The order fact, with current dimension keys or those valid at order time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import shop
 from starloom.functions.calendar import date_key
+from starloom.operators.as_of import as_of_lookup
 from starloom.operators.keys import assign_keys, lookup_key
 from starloom.operators.workspace import Workspace
-from starloom.spec import Scd2Spec
 
 # Staging columns the fact copies besides its grain and natural keys.
 FACT_MEASURES = ("order_id", "order_item_quantity", "order_item_price", "payment_amount", "order_details",
@@ -71,31 +71,3 @@ def build_fact_as_of(staging: DataFrame, customers: DataFrame, products: DataFra
     return keyed.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in shop.FACT_ORDERS.columns],
                         "shipment_id", "invoice_number", "payment_id", "customer_id", "customer_end_date",
                         "product_id", "product_end_date")
-
-
-def validity(history: DataFrame, spec: Scd2Spec) -> DataFrame:
-    """Each version with ``valid_from``: the end date of the previous version of
-    its business key (versions ordered by end date), NULL for the first."""
-    w = Window.partitionBy(spec.business_key).orderBy(spec.end_date)
-    return history.withColumn("valid_from", F.lag(spec.end_date).over(w))
-
-
-def as_of_lookup(df: DataFrame, at: str, history: DataFrame, spec: Scd2Spec,
-                 take: Sequence[str]) -> DataFrame:
-    """Attach the version of ``df[business_key]`` valid at ``df[at]``.
-
-    A version is valid from ``valid_from`` (inclusive, open for the first) to its
-    end date (exclusive). It is an equi-join on the business key plus a range
-    condition, so each key only meets its own few versions; the NULL-key and
-    NULL-time rows take no version. Versions are written first: joined from files,
-    a key with very many rows in ``df`` can be split over several tasks."""
-    bk = spec.business_key
-    v = validity(history, spec).select(F.col(bk).alias("_v_bk"), "valid_from",
-                                       F.col(spec.end_date).alias("_v_end"),
-                                       *[F.col(c).alias(f"_v_{c}") for c in take])
-    v = Workspace.fresh(df.sparkSession, "as-of").stash(v, "versions")
-    cond = ((F.col(bk) == F.col("_v_bk"))
-            & (F.col("valid_from").isNull() | (F.col(at) >= F.col("valid_from")))
-            & (F.col(at) < F.col("_v_end")))
-    out = df.join(v, cond, "left")
-    return out.select(*df.columns, *[F.col(f"_v_{c}").alias(c) for c in take])
