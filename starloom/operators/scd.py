@@ -98,7 +98,8 @@ def scd2_apply(dim: DataFrame, batches: DataFrame, spec: Scd2Spec, ws: Workspace
     """Apply every prepared batch to a Type 2 dimension, in stamp order.
 
     Returns ``(history, actions)``: the new dimension snapshot, and one row per
-    business key and batch that caused an INSERT or UPDATE. New versions get keys
+    business key and batch that caused an INSERT or UPDATE, with the attributes
+    ``before`` (NULL for a new member) and ``after`` it. New versions get keys
     above every existing key, numbered in (stamp, business key) order, so keys of
     a later batch exceed those of an earlier one."""
     ws = ws or Workspace.lazy(dim.sparkSession)
@@ -109,17 +110,20 @@ def scd2_apply(dim: DataFrame, batches: DataFrame, spec: Scd2Spec, ws: Workspace
     kept = labelled.where(F.col("_stamp").isNull() | F.col("_action").isNotNull())
     w = Window.partitionBy(bk).orderBy(F.col("_stamp").asc_nulls_first())
     nxt = F.lead("_stamp").over(w)
-    versions = kept.withColumns({end: F.coalesce(nxt, ntz(spec.open_end)), flag: nxt.isNull()})
+    attributes = F.struct(*spec.attributes)
+    versions = kept.withColumns({end: F.coalesce(nxt, ntz(spec.open_end)), flag: nxt.isNull(),
+                                 "_before": F.lag(attributes).over(w)})
     versions = ws.stash(versions, f"{spec.table.name}-versions")
     old = versions.where(F.col("_stamp").isNull())
-    new = assign_keys(versions.where(F.col("_stamp").isNotNull()), key, ["_stamp", bk], start, ws)
+    opened = versions.where(F.col("_stamp").isNotNull())
+    new = assign_keys(opened.drop("_before"), key, ["_stamp", bk], start, ws)
     touched = versions.select(bk).distinct()
     untouched_current = dim.where(F.col(flag)).join(touched, bk, "left_anti")
     closed = dim.where(~F.col(flag))
     history = (conform(closed, spec.table).unionByName(conform(untouched_current, spec.table))
                .unionByName(conform(old, spec.table)).unionByName(conform(new, spec.table)))
-    actions = labelled.where(F.col("_action").isNotNull()).select(
-        bk, F.col("_stamp").alias(stamp), F.col("_action").alias("action"))
+    actions = opened.select(bk, F.col("_stamp").alias(stamp), F.col("_action").alias("action"),
+                            F.col("_before").alias("before"), attributes.alias("after"))
     return history, actions
 
 

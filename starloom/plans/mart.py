@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom import shop
 from starloom.functions.calendar import calendar_over
 from starloom.functions.cleanse import conform
+from starloom.operators.change_log import append_changes, column_changes
 from starloom.operators.dimensions import initial_history, load_dimension, plain_rows, upsert_dimension
 from starloom.operators.fact import build_fact
 from starloom.operators.keys import next_key
@@ -189,6 +190,12 @@ class MartBuilder:
     def product_history(self) -> DataFrame:
         return self.product_merge[0]
 
+    def log_changes(self, root: str) -> None:
+        """Add what the change batches altered in both histories to the log under ``root``."""
+        customers = column_changes(self.customer_merge[1], shop.CUSTOMER_HISTORY, "customers")
+        products = column_changes(self.product_merge[1], shop.PRODUCT_HISTORY, "products")
+        append_changes(customers.unionByName(products), root)
+
     @cached_property
     def fact_orders(self) -> DataFrame:
         fact = build_fact(self.fact_staging, self.dim_customers, self.dim_products, self.dim_shipments,

@@ -127,6 +127,11 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return read_text(spark, f"{root.rstrip('/')}/{POINTERS}/{found[-1]}") if found else None
 
 
+def published_snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Every snapshot folder ever published under ``root``, oldest first."""
+    return [read_text(spark, f"{root.rstrip('/')}/{POINTERS}/{name}") for name in _pointers(spark, root)]
+
+
 def replace_table(df: DataFrame, root: str, table: str) -> DataFrame:
     """Write ``df`` and let readers of ``root`` see it in place of the copy before.
 
