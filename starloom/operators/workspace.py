@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starloom.session import new_run_dir
 from starloom.sources.sinks import delete_folder, materialize, truncate
@@ -14,14 +16,19 @@ class Workspace:
     ``stash`` writes a DataFrame once and returns a scan of the written copy, so
     later steps (and retries after a lost executor) start from files instead of
     recomputing a long plan. A workspace without a folder keeps plans lazy,
-    which suits small inputs in tests."""
+    which suits small inputs in tests.
+
+    ``measures`` names the aggregates to gather of a table while it is written; their values
+    are then in ``measured``, and nobody has to read the table again for them."""
 
-    def __init__(self, spark: SparkSession, root: str | None):
+    def __init__(self, spark: SparkSession, root: str | None, measures: Callable[[str], list[Column]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._made = False
         self._n = 0
         self.paths: dict[str, str] = {}
+        self.measures = measures
+        self.measured: dict[str, dict[str, int]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Workspace":
@@ -46,7 +53,13 @@ class Workspace:
             self._n += 1
             path = f"{path}-{self._n}"
         self.paths[name] = path
-        return materialize(df, path, partition_by)
+        wanted = self.measures(name) if self.measures else []
+        if not wanted:
+            return materialize(df, path, partition_by)
+        seen = Observation()
+        written = materialize(df.observe(seen, *wanted), path, partition_by)
+        self.measured[name] = seen.get
+        return written
 
     def drop(self) -> None:
         """Remove the tables of a workspace made by ``fresh``, once nothing reads them."""
