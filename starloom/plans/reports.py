@@ -16,6 +16,7 @@ from starloom import shop
 from starloom.functions.calendar import is_weekend
 from starloom.functions.codes import resolve_codes
 from starloom.operators.fact import fact_grain
+from starloom.operators.scores import add_scores
 from starloom.plans.loads import SOURCE_CTES, STAGING_CTE, _with
 from starloom.operators.workspace import Workspace
 from starloom.plans.mart import MartBuilder
@@ -130,6 +131,44 @@ def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min("date_order_placed").alias("first_order_at"), F.max("date_order_placed").alias("last_order_at"))
 
 
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers scored from 1 to 5 by how recently, how often and for how much they ordered."""
+    src = _src(spark, source_dir)
+    per_order = items_per_order(distinct_items(src)).select("order_id", "item_value")
+    customers = dated_orders(src).where("customer_id IS NOT NULL").join(per_order, "order_id", "left").groupBy("customer_id").agg(
+        F.max("date_order_placed").alias("last_order_at"), F.count_distinct("order_id").alias("orders"),
+        F.coalesce(F.sum("item_value"), F.lit(0)).cast(MONEY_SUM).alias("item_value"))
+    return add_scores(customers, {"last_order_at": "recency_score", "orders": "frequency_score", "item_value": "monetary_score"})
+
+
+def order_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each order was placed, invoiced, paid in full, first shipped and shipped in full.
+
+    Payments are added up in time order within their order; the first moment that covers
+    the order's item value counts, whatever is refunded later."""
+    src = _src(spark, source_dir)
+    items = distinct_items(src)
+    worth = items_per_order(items).select("order_id", "item_value")
+    invoices = src["invoices"].distinct()
+    invoiced = invoices.groupBy("order_id").agg(F.min("invoice_date").alias("invoiced_at"))
+    paid = (src["payments"].distinct().where("payment_date IS NOT NULL AND payment_amount IS NOT NULL")
+            .join(invoices.select("invoice_number", "order_id").distinct(), "invoice_number")
+            .groupBy("order_id", "payment_date").agg(F.sum("payment_amount").alias("amount")))
+    so_far = F.sum("amount").over(Window.partitionBy("order_id").orderBy("payment_date"))
+    in_full = (paid.withColumn("so_far", so_far).join(worth, "order_id", "left")
+               .where(F.col("so_far") >= F.coalesce("item_value", F.lit(0)))
+               .groupBy("order_id").agg(F.min("payment_date").alias("paid_in_full_at")))
+    dated = src["shipments"].where("shipment_date IS NOT NULL").select("shipment_id", "shipment_date")
+    sent = src["shipment_items"].join(dated, "shipment_id").groupBy("order_item_id").agg(F.min("shipment_date").alias("sent_at"))
+    shipped = (items.select("order_id", "order_item_id").distinct().join(sent, "order_item_id", "left").groupBy("order_id").agg(
+        F.min("sent_at").alias("first_shipped_at"),
+        F.when(F.count("*") == F.count("sent_at"), F.max("sent_at")).alias("shipped_in_full_at")))
+    out = src["shop_orders"].distinct().select("order_id", F.col("date_order_placed").alias("placed_at"))
+    for part in (invoiced, in_full, shipped):
+        out = out.join(part, "order_id", "left")
+    return out
+
+
 def invoice_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per invoice: its order's item value, the amount paid, and the balance."""
     src = _src(spark, source_dir)
@@ -359,6 +398,36 @@ SELECT o.customer_id, CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders, CAST
   max(o.date_order_placed) AS last_order_at
 FROM o LEFT JOIN per ON per.order_id = o.order_id GROUP BY o.customer_id"""
 
+CUSTOMER_RFM_SCORES_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders WHERE customer_id IS NOT NULL AND date_order_placed IS NOT NULL),
+per AS (SELECT order_id, sum(order_item_price) AS v FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id),
+c AS (SELECT customer_id, max(date_order_placed) AS last_order_at, count(DISTINCT o.order_id) AS orders,
+        CAST(coalesce(sum(v), 0) AS DECIMAL(29,4)) AS item_value
+      FROM o LEFT JOIN per ON per.order_id = o.order_id GROUP BY customer_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_at) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY item_value) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM c"""
+
+# For each payment moment and each item, looks all earlier payments and all shipments up again.
+ORDER_MILESTONES_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders), oi AS (SELECT DISTINCT * FROM order_items),
+i AS (SELECT DISTINCT * FROM invoices), s AS (SELECT DISTINCT * FROM shipments), si AS (SELECT DISTINCT * FROM shipment_items),
+p AS (SELECT i.order_id, p.payment_date AS moment, p.payment_amount AS amount FROM (SELECT DISTINCT * FROM payments) p
+      JOIN i ON i.invoice_number = p.invoice_number WHERE payment_date IS NOT NULL AND payment_amount IS NOT NULL),
+w AS (SELECT o.order_id, coalesce(sum(oi.order_item_price), 0) AS v FROM o LEFT JOIN oi ON oi.order_id = o.order_id GROUP BY 1),
+covered AS (SELECT a.order_id, a.moment FROM (SELECT DISTINCT order_id, moment FROM p) a
+            JOIN p b ON b.order_id = a.order_id AND b.moment <= a.moment JOIN w ON w.order_id = a.order_id
+            GROUP BY a.order_id, a.moment, w.v HAVING sum(b.amount) >= w.v),
+x AS (SELECT oi.order_id, oi.order_item_id, min(s.shipment_date) AS moment FROM oi LEFT JOIN si ON si.order_item_id = oi.order_item_id
+      LEFT JOIN s ON s.shipment_id = si.shipment_id GROUP BY 1, 2)
+SELECT o.order_id, o.date_order_placed AS placed_at,
+  (SELECT min(invoice_date) FROM i WHERE i.order_id = o.order_id) AS invoiced_at,
+  (SELECT min(moment) FROM covered WHERE covered.order_id = o.order_id) AS paid_in_full_at,
+  (SELECT min(moment) FROM x WHERE x.order_id = o.order_id) AS first_shipped_at,
+  (SELECT CASE WHEN count(*) = count(moment) THEN max(moment) END FROM x WHERE x.order_id = o.order_id) AS shipped_in_full_at
+FROM o"""
+
 INVOICE_BALANCE_SQL = """
 WITH i AS (SELECT DISTINCT * FROM invoices), oi AS (SELECT DISTINCT * FROM order_items),
 p AS (SELECT DISTINCT * FROM payments),
