@@ -6,8 +6,8 @@ the rows: what a full shard cannot take goes on clockwise to the next shard with
 room. So shards are even to a row, most documents stay where their hash puts them,
 and a change in the number of shards moves few of them.
 
-Only the number of documents before each point of the ring is gathered to place
-the overflow; documents are then numbered point by point, in parallel.
+Only the number of documents at each point of the ring is gathered to place the
+overflow; documents are then numbered in parallel, in parts of points.
 """
 
 from __future__ import annotations
@@ -16,13 +16,18 @@ import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from starloom.llm.text import free_name, quoted
+from starloom.operators.workspace import Workspace
 
 SHARDS = 8
 POINTS_PER_SHARD = 512
 # Positions on the ring. The table of their owners is broadcast: at most this many rows.
 POSITIONS = 1 << 16
+# The rows of one point are numbered in this many parts. The table of their sizes is
+# broadcast: at most this many rows for each point.
+PARTS_PER_POINT = 32
 
 
 def ring(spark: SparkSession, shards: int, points_per_shard: int = POINTS_PER_SHARD) -> DataFrame:
@@ -73,30 +78,50 @@ def place(counts: list[tuple[int, int, int]], shards: int) -> list[tuple[int, in
     return placed
 
 
+def _has_map(kind: DataType) -> bool:
+    """Whether values of this type hold maps, which have no hash."""
+    if isinstance(kind, ArrayType):
+        return _has_map(kind.elementType)
+    if isinstance(kind, StructType):
+        return any(_has_map(f.dataType) for f in kind)
+    return isinstance(kind, MapType)
+
+
 def shard_evenly(docs: DataFrame, key: str = "doc_id", shards: int = SHARDS, shard: str = "shard", slot: str = "slot",
                  points_per_shard: int = POINTS_PER_SHARD) -> DataFrame:
     """``docs`` with the columns ``shard`` (int) and ``slot`` (bigint), which numbers a shard's rows from 0.
 
-    Shards differ by one row at most. ``docs`` is read twice, once for its keys
-    alone. Rows with equal or NULL keys lie next to each other on the ring; an empty
-    table gives an empty result. Columns of ``docs`` named like the new ones are
+    Shards differ by one row at most. ``docs`` is read twice, once to count its rows.
+    Rows with equal or NULL keys meet at one point of the ring, where they are numbered
+    in parts by a hash of the whole row: a key that many rows share is no task's burden
+    alone. An empty table gives an empty result. Columns of ``docs`` named like the new ones are
     replaced."""
     spark = docs.sparkSession
-    names = [free_name(docs, x) for x in ("ring_position", "ring_point", "place_in_point", "point_from", "point_to", "point_shard", "point_slot", "of_point")]
-    position, point, rank, lo, hi, to_shard, to_slot, of_point = names
+    names = [free_name(docs, x) for x in ("ring_position", "ring_point", "place_in_point", "point_from", "point_to", "point_shard",
+                                          "point_slot", "of_point", "row_hash", "row_part", "counted_point", "counted_part", "part_from")]
+    position, point, rank, lo, hi, to_shard, to_slot, of_point, row_hash, part, in_point, in_part, part_from = names
     owners = ring(spark, shards, points_per_shard)
     at: Column = F.pmod(F.xxhash64(F.col(quoted(key))), F.lit(POSITIONS))
-    found = docs.groupBy(at.alias("position")).agg(F.count("*").alias("n"))
-    per_point = owners.join(found, "position", "left").groupBy("point", "shard").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n")).orderBy("point")
+    owner_of = owners.select(F.col("position").alias(position), F.col("point").alias(point))
+    whole_row = F.xxhash64(*[F.col(quoted(f.name)) for f in docs.schema if not _has_map(f.dataType)])
+    hashed = docs.withColumn(row_hash, whole_row).withColumn(part, F.pmod(F.col(row_hash), F.lit(PARTS_PER_POINT)))
+    placed_rows = hashed.join(F.broadcast(owner_of), at == F.col(position))
+    counted = Workspace.fresh(spark, "shards").stash(
+        placed_rows.groupBy(F.col(point).alias(in_point), F.col(part).alias(in_part)).agg(F.count("*").alias("n")), "counted")
+    per_point = owners.select("point", "shard").distinct().join(
+        counted.groupBy(in_point).agg(F.sum("n").alias("n")), F.col("point") == F.col(in_point), "left").select(
+        "point", "shard", F.coalesce("n", F.lit(0))).orderBy("point")
     # One row for each point of the ring, however many documents there are.
     placed = place([tuple(r) for r in per_point.collect()], shards)
     table = spark.range(1).select(F.explode(F.from_json(
         F.lit(json.dumps(placed)), "array<array<bigint>>")).alias("p")).select(
         *[F.col("p")[k].alias(name) for k, name in enumerate((of_point, lo, hi, to_shard, to_slot))])
-    owner_of = owners.select(F.col("position").alias(position), F.col("point").alias(point))
-    numbered = docs.join(F.broadcast(owner_of), at == F.col(position)).withColumn(
-        rank, F.row_number().over(Window.partitionBy(point).orderBy(position, quoted(key))) - 1)
+    earlier = Window.partitionBy(in_point).orderBy(in_part).rowsBetween(Window.unboundedPreceding, -1)
+    parts = counted.select(in_point, in_part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(part_from))
+    in_order = Window.partitionBy(point, part).orderBy(position, quoted(key), row_hash)
+    numbered = placed_rows.withColumn(rank, F.row_number().over(in_order) - 1).join(
+        F.broadcast(parts), (F.col(point) == F.col(in_point)) & (F.col(part) == F.col(in_part))).withColumn(
+        rank, F.col(rank) + F.col(part_from))
     spread = numbered.join(F.broadcast(table), (F.col(point) == F.col(of_point)) & (F.col(rank) >= F.col(lo)) & (F.col(rank) < F.col(hi)))
     kept = [c for c in docs.columns if c.lower() not in (shard.lower(), slot.lower())]
     return spread.select(*[F.col(quoted(c)) for c in kept], F.col(to_shard).cast("int").alias(shard),

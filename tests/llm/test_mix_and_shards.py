@@ -75,6 +75,23 @@ def test_shards_are_even_and_slots_have_no_gaps(documents, odd_rows):
         assert not rows or max(map(len, slots.values())) - min(len(slots[k]) for k in range(shards)) <= 1
 
 
+def test_rows_that_share_a_key_are_split(spark, documents):
+    docs = documents([(7 if k % 3 else k, f"text {k}", None) for k in range(3000)]).withColumn("tags", F.create_map("text", "source"))
+    merge_tasks = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge_tasks)
+    spark.conf.set(merge_tasks, "false")
+    try:
+        rows = sharding.shard_evenly(docs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(merge_tasks, before)
+    assert len({r["task"] for r in rows if r["doc_id"] == 7}) > 1
+    assert {r["text"] for r in rows} == {f"text {k}" for k in range(3000)}
+    assert len({(r["shard"], r["slot"]) for r in rows}) == 3000
+    assert all(sum(r["shard"] == k for r in rows) == 375 for k in range(8))
+    again = {(r["text"], r["shard"], r["slot"]) for r in sharding.shard_evenly(docs.repartition(5)).collect()}
+    assert again == {(r["text"], r["shard"], r["slot"]) for r in rows}
+
+
 def test_one_more_shard_moves_few_documents(documents):
     docs = documents([(k, None, None) for k in range(8000)])
     eight, nine = ({r["doc_id"]: r["shard"] for r in sharding.shard_evenly(docs, shards=n).collect()} for n in (8, 9))
