@@ -34,6 +34,9 @@ from starloom.streaming.scd2_stream import keep_keys
 HISTORIES = {"dim_customers": (shop.CUSTOMER_HISTORY, shop.CUSTOMER_UPDATES),
              "dim_products": (shop.PRODUCT_HISTORY, shop.PRODUCT_UPDATES)}
 FIRST, APPLIED, ASIDE = "first_{}", "applied_{}", "aside_{}"
+# Where a mart lists the members that stand in its dimensions without data of their own.
+PLACEHOLDERS = "placeholders"
+PLACEHOLDER_SCHEMA = "dimension string, business_id bigint, surrogate_key bigint, items bigint, item_value decimal(29,4)"
 
 
 class MartBuilder:
