@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import argparse
 
-from starloom.plans import history, loads, profiling, quality, refresh, reports
+from starloom.plans import changes, history, loads, merchandising, placeholders, profiling, quality, refresh, reports
 from starloom.plans.quality import refresh_mart
 
-MODULES = (loads, history, quality, refresh, profiling, reports)
+MODULES = (loads, history, changes, quality, refresh, placeholders, profiling, reports, merchandising)
 
 
 def find_job(name: str):
