@@ -18,6 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Longer e-mail names are replaced in parts of so many characters: a part is one number for the permutation.
+NAME_PART = 3000
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 # What may be a personal value, by kind. No match starts inside a longer word or
@@ -136,7 +138,10 @@ class Pseudonymizer:
 
     def email(self, text: str) -> str | None:
         name, _, domain = text.partition("@")
-        return f"{self._characters('email', name)}@{domain}" if any(c.isalnum() for c in name) else None
+        if not any(c.isalnum() for c in name):
+            return None
+        parts = [name[k:k + NAME_PART] for k in range(0, len(name), NAME_PART)]
+        return "".join(self._characters(f"email/{k}" if k else "email", part) for k, part in enumerate(parts)) + "@" + domain
 
     def card(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)

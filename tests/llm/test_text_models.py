@@ -66,6 +66,14 @@ def test_a_date_before_a_time_is_replaced():
     assert n == 1 and "1984-02-29" not in new and new.endswith("T10:00")
 
 
+def test_very_long_email_names_are_replaced():
+    # Made-up addresses: names longer than a number can be printed in digits.
+    replace = pseudonyms.Pseudonymizer(KEY).replace
+    new, n = replace("to " + "ab7." * 2000 + "@example.com now")
+    assert n == 1 and len(new) == len("to @example.com now") + 8000 and "ab7.ab7." not in new
+    assert new.endswith("@example.com now") and new == replace("to " + "ab7." * 2000 + "@example.com now")[0]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Personal data made up for the test.
     text = ("Ann (ann.b7@mail.example, +1 (415) 555-3221, born 1984-02-29 or 29.02.1984) paid with 4111 1111 1111 1111 "
