@@ -40,6 +40,8 @@ BLOCK = (1 << 13) * 2 * CLASSES
 BANDS = (CLASSES, 1 << 10, 1 << 14)
 EXCHANGES = (1, 2, 1, 2, 3)
 CHUNK_TOKENS = 3 << 19
+# A file of chunks is read as one batch, so this bounds the memory of a task.
+CHUNKS_PER_FILE = 2
 END = ""  # the token that ends a document; no word is empty
 # Added to each count: for words of the plain unigram model, and for class transitions.
 UNIGRAM_EXTRA = 0.1
@@ -49,8 +51,8 @@ HASH_SEED = 42  # as in the SQL function xxhash64
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents (id, text, learned) as chunks: one row for every so many tokens."""
+def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Documents (id, text, learned) as chunks: one row for every ``size`` tokens."""
     ids, learned, lengths = [], [], []
     tokens = array("i")
     number: defaultdict[bytes, int] = defaultdict()
@@ -72,7 +74,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ids.append(None if pd.isna(i) else i)
             learned.append(bool(learn))
             lengths.append(len(words))
-            if len(tokens) >= CHUNK_TOKENS:
+            if len(tokens) >= size:
                 yield chunk()
                 for held in (ids, learned, lengths, number):
                     held.clear()
@@ -212,10 +214,12 @@ def likelihoods(docs: DataFrame, learned, doc_id: str = "doc_id", text: str = "t
     rows = docs.select(F.col(quoted(doc_id)).alias("id"), F.col(quoted(text)).alias("text"),
                        F.coalesce(learned, F.lit(False)).alias("learned"))
     id_type = rows.schema["id"].dataType.simpleString()
-    chunks = rows.mapInPandas(_chunks, f"ids array<{id_type}>, learned array<boolean>, lengths array<long>, tokens array<int>, "
-                                       "words array<string>, codes array<int>, counts array<long>")
+    size = CHUNK_TOKENS
+    chunks = rows.mapInPandas(lambda batches: _chunks(batches, size), f"ids array<{id_type}>, learned array<boolean>, lengths array<long>, tokens array<int>, "
+                              "words array<string>, codes array<int>, counts array<long>")
     # Numbers of frequent words are small, which this codec turns to account.
-    chunks.withColumn("chunk", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(work.path("chunks"))
+    (chunks.withColumn("chunk", F.monotonically_increasing_id()).write.option("compression", "zstd")
+     .option("maxRecordsPerFile", CHUNKS_PER_FILE).parquet(work.path("chunks")))
     chunks = spark.read.parquet(work.path("chunks"))
     counted = chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
     vocabulary = work.stash(counted.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")), "vocabulary")

@@ -49,6 +49,15 @@ def test_chunks_do_not_matter(two_languages, monkeypatch):
     assert scores() == whole
 
 
+def test_files_hold_few_chunks(two_languages, monkeypatch):
+    monkeypatch.setattr(class_model, "CHUNK_TOKENS", 100)
+    folders = []
+    monkeypatch.setattr(class_model.Workspace, "path", lambda ws, name: folders.append(f"{ws.root}/{name}") or folders[-1])
+    class_model.likelihoods(two_languages, F.lit(True))
+    files = two_languages.sparkSession.read.parquet(folders[0]).groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 10 and max(r["count"] for r in files) <= class_model.CHUNKS_PER_FILE
+
+
 def test_nothing_learned_and_no_rows(documents, odd_rows):
     rows = class_model.likelihoods(documents(odd_rows), F.lit(False)).collect()
     assert len(rows) == len(odd_rows)
