@@ -1,10 +1,14 @@
 """Surrogate keys do not depend on partitioning; plans stay on the JVM and never pair all rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from starloom import shop
+from starloom.operators.fact import build_fact
 from starloom.operators.keys import assign_keys, lookup_split
 from starloom.operators.staging import denormalize
+from starloom.plans.mart import MartBuilder
 from starloom.sources import read_sources
 
 
@@ -47,3 +51,17 @@ def test_staging_plan_has_no_python_and_no_pairing_of_all_rows(spark, sf_small):
         .executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_the_fact_is_shuffled_once_for_all_its_lookups(spark, sf_small):
+    m = MartBuilder(spark, sf_small)
+    dims = m.dim_customers, m.dim_products, m.dim_shipments, m.dim_invoice_payments
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        execution = build_fact(m.fact_staging, *dims)._jdf.queryExecution()
+        plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(execution, "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange *\nInput[^\n]*", plan)
+    assert len(shuffled) > 4 and sum("order_details" in columns for columns in shuffled) == 1
