@@ -60,3 +60,14 @@ def test_a_micro_batch_rewrites_only_the_buckets_of_its_keys(spark, sf_small):
     assert after.count() == before.count() + 1
     assert [(r.product_id, r.product_name, r.is_current) for r in new] == [(product, "renamed", True)]
     assert new[0].product_key > max(old_keys)
+
+
+def test_a_delivery_of_many_files_is_one_micro_batch(spark, sf_small):
+    mart, run = MartBuilder(spark, sf_small), new_run_dir(spark, "many-files")
+    sink = scd2_stream.Scd2StreamSink(spark, f"{run}/store", shop.PRODUCT_HISTORY, shop.PRODUCT_UPDATES, mart.sources["ref_codes"])
+    sink.initialise(mart.dim_products)
+    mart.sources["product_updates"].repartition(5).write.parquet(f"{run}/landing/first")
+    scd2_stream.run_scd2_stream(spark, f"{run}/landing", f"{run}/checkpoint", sink)
+    assert len(sinks.published_snapshots(spark, sink.store)) == 2
+    logged = spark.read.parquet(sink.log_path).select(*shop.PRODUCT_UPDATES.names)
+    assert logged.count() == mart.sources["product_updates"].distinct().count()
