@@ -38,6 +38,14 @@ def test_keys_continue_from_a_start(spark):
     assert sorted((r.k, r.key) for r in assign_keys(df, "key", ["k"], 101).collect()) == [(3, 101), (5, 102), (9, 103)]
 
 
+def test_repeated_rows_get_one_key(spark):
+    rows = [(i % 40 or None, i % 3, f"text {i % 120}") for i in range(120)]
+    df = spark.createDataFrame(rows * 4, "k long, part long, held string").repartition(7)
+    keyed = assign_keys(df, "key", ["k", "part"], 0, distinct=True).collect()
+    assert sorted(tuple(r)[:3] for r in keyed if r.k) == sorted(r for r in rows if r[0])
+    assert [r.key for r in sorted(keyed, key=lambda r: (r.k or 0, r.part))] == list(range(120))
+
+
 def test_lookup_split_covers_every_row_once(spark):
     rows = spark.createDataFrame([(1,), (2,), (3,), (3,)], "id long")
     dim = spark.createDataFrame([(2,), (3,), (4,)], "id long")
