@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starloom import shop
 from starloom.functions.cleanse import NOT_AVAILABLE, apply_defaults, conform, ntz, typed_lit
-from starloom.operators.fact import build_fact
 from starloom.operators.keys import assign_keys, next_key
 from starloom.operators.workspace import Workspace
 from starloom.plans.mart import HISTORIES, PLACEHOLDERS, PLACEHOLDER_SCHEMA, MartBuilder
@@ -74,15 +73,16 @@ def key_unstaged_members(fact: DataFrame, src: Mapping[str, DataFrame], dims: Ma
     """Fill the keys of members that have a version but no row in their source.
 
     Staging does not carry the ids of such members, so their fact rows are found by the
-    order or order item that names them."""
+    order or order item that names them. Only rows without a key are joined."""
     columns = fact.columns
     for name, (source, _, naming, by) in NAMED.items():
         spec = HISTORIES[name][0]
         bk, key = spec.business_key, spec.surrogate_key
         unstaged = dims[name].where(spec.current_flag).join(src[source].select(bk), bk, "left_anti").select(bk, F.col(key).alias("_found"))
         found = src[naming].select(by, bk).join(unstaged, bk).groupBy(by).agg(F.min("_found").alias("_found"))
-        fact = fact.join(found, by, "left").withColumn(key, F.coalesce(key, "_found")).drop("_found")
-    return fact.select(*columns)
+        filled = fact.where(F.col(key).isNull()).join(found, by, "left").withColumn(key, F.col("_found"))
+        fact = fact.where(F.col(key).isNotNull()).unionByName(filled.select(*columns))
+    return fact
 
 
 def refresh_with_placeholders(spark: SparkSession, source_dir: str, mart_root: str,
@@ -103,8 +103,7 @@ def refresh_with_placeholders(spark: SparkSession, source_dir: str, mart_root: s
         listed = standing if listed is None else listed.unionByName(standing)
     listed = m.out.stash(listed, PLACEHOLDERS)
     dims |= {name: m.out.stash(getattr(whole, name), name) for name in ("dim_date", "dim_shipments", "dim_invoice_payments")}
-    fact = build_fact(whole.fact_staging, dims["dim_customers"], dims["dim_products"], dims["dim_shipments"],
-                      dims["dim_invoice_payments"], m.ws)
+    fact = whole.fact_over(dims)
     mart = dims | {"fact_orders": m.out.stash(key_unstaged_members(fact, whole.sources, dims), "fact_orders")}
     whole.write_state(m.out, merged=True)
     gate = publish_if_clean(m, mart, mart_root, merged=whole)

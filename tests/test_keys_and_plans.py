@@ -73,3 +73,16 @@ def test_the_fact_is_shuffled_once_for_all_its_lookups(spark, sf_small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffled = re.findall(r"\) Exchange *\nInput[^\n]*", plan)
     assert len(shuffled) > 4 and sum("order_details" in columns for columns in shuffled) == 1
+
+
+def test_keys_found_in_staging_save_the_fact_its_lookups(spark, sf_small):
+    m = MartBuilder(spark, sf_small)
+    dims = {"dim_customers": m.dim_customers, "dim_products": m.dim_products, "dim_shipments": m.dim_shipments,
+            "dim_invoice_payments": m.dim_invoice_payments}
+    looked_up = build_fact(m.fact_staging, *dims.values())
+    fact = m.fact_over(dims)
+    assert fact.count() == looked_up.count()
+    assert fact.exceptAll(looked_up).isEmpty()
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(fact._jdf.queryExecution(), "formatted")
+    # one join is left: of each range of rows with its first key
+    assert len(re.findall(r"\(\d+\) \w*Join", plan)) == 1
